@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlane.operators import compare, feeds, route_views, summaries, updates
+from starlane.operators import compare, feeds, loops, models, route_views, summaries, updates
 from starlane.operators.listings import latest_listing
 from starlane.operators.spatial import system_neighbour_counts
 from starlane.operators.systems import exclude_blacklisted
@@ -204,3 +204,22 @@ def merge_price_updates_query(spark: SparkSession, folder: str) -> DataFrame:
     star_systems, stations, commodities = _feeds(spark, folder)
     market = updates.snapshot_entries(feeds.feed_listings(star_systems, stations, commodities))
     return updates.merge_price_updates(market, tables.price_updates(spark, folder), stations, commodities)
+
+
+# Models and loops
+
+def sell_price_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted sell prices of the held-out listings from a per-commodity model."""
+    return models.sell_price_model(latest_listing(export_listings(spark, folder)))
+
+
+def price_anomaly_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing and message sell prices far from normal for their commodity."""
+    return models.price_anomalies(latest_listing(export_listings(spark, folder)),
+                                  tables.price_updates(spark, folder))
+
+
+def multi_hop_trade_loop_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
+    """Per station, the best loop through two other stations within one jump of each other."""
+    scope = search_scope(spark, folder, max_jump)
+    return loops.best_three_stop_loops(loops.directed_best_legs(scope.pairs, scope.listings))
