@@ -225,3 +225,34 @@ systems AS (
       AND sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz)) < 100
 )""",
     _SCOPE, _ROUTES]) + _RANKED
+
+_NESTED = """,
+per_station AS (
+    SELECT system_name, station,
+           list(struct_pack(commodity := commodity, buy_price := buy_price, sell_price := sell_price,
+                            stock := stock) ORDER BY commodity) AS entries
+    FROM scoped GROUP BY system_name, station
+),
+markets AS (
+    SELECT system_name, map_from_entries(list(struct_pack(k := station, v := entries) ORDER BY station)) AS market
+    FROM per_station GROUP BY system_name
+)
+"""
+
+NEST_MARKETS_SQL = _WITH_ALL + _NESTED + "SELECT system_name, market FROM markets"
+
+ATTACH_MARKETS_SQL = _WITH_ALL + _NESTED + """
+SELECT p.system_a, p.system_b, p.distance, ma.market AS market_a, mb.market AS market_b
+FROM pairs p JOIN markets ma ON ma.system_name = p.system_a JOIN markets mb ON mb.system_name = p.system_b
+"""
+
+ROUTE_RECORDS_SQL = _WITH_ALL + ", ranked AS (" + _RANKED + """)
+SELECT rank, distance AS Distance,
+       [struct_pack(System := system_a, Station := station_a,
+                    Trade := struct_pack(Profit := profit_a, BuyPrice := buy_price_a, Commodity := commodity_a)),
+        struct_pack(System := system_b, Station := station_b,
+                    Trade := struct_pack(Profit := profit_b, BuyPrice := buy_price_b, Commodity := commodity_b))]
+       AS Trade,
+       profit AS Profit
+FROM ranked
+"""

@@ -41,7 +41,7 @@ def canon(v):
     if isinstance(v, dict):
         return tuple(sorted((canon(k), canon(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
+        return canon(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     return v

@@ -29,6 +29,9 @@ CASES = {
     "best_routes": (q.best_routes_query, sql.BEST_ROUTES_SQL),
     "best_routes_near": (q.best_routes_near_query, sql.BEST_ROUTES_NEAR_SQL),
     "top_routes": (q.top_routes_query, sql.TOP_ROUTES_SQL),
+    "nest_markets": (q.nest_markets_query, sql.NEST_MARKETS_SQL),
+    "attach_markets": (q.attach_markets_query, sql.ATTACH_MARKETS_SQL),
+    "route_records": (q.route_records_query, sql.ROUTE_RECORDS_SQL),
 }
 
 
