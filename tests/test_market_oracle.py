@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from starlane.plans import market_queries as q
 from starlane.plans import market_queries_sql as sql
-from tests.conftest import data_root
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = {

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from starlane.operators import loops, models
 from starlane.operators.listings import latest_listing
 from starlane.plans import market_queries as mq

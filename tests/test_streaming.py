@@ -6,7 +6,6 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 
 from starlane.plans import stream_queries as sq
 from starlane.plans.stream_queries_sql import (
