@@ -96,6 +96,6 @@ def distinct_system_keys(frame: DataFrame, key: str = "system_name") -> DataFram
 
 def systems_with_listings(systems: DataFrame, listings: DataFrame) -> DataFrame:
     """Distinct system copies whose name has at least one listing (semi-join on name)."""
-    names = listings.select(F.col("system_name"))
+    names = listings.select("system_name").distinct()
     return (systems.select("system_name", "x", "y", "z").distinct()
             .join(names, "system_name", "left_semi"))

@@ -60,7 +60,9 @@ def search_scope(systems: DataFrame, listings: DataFrame, max_jump: float = DEFA
     kept = exclude_blacklisted(systems, blacklist)
     kept = restrict_to_radius(kept, current_system, search_radius)
     latest = latest_listing(listings)
-    trading = systems_with_listings(kept, latest)
+    # The latest entries carry the same system names as all entries, so the
+    # cheaper distinct names of all entries decide which systems trade.
+    trading = systems_with_listings(kept, listings)
     scoped = listings_in_scope(latest, trading)
     pairs = system_pairs_within_jump(trading, max_jump)
     return SearchScope(trading, scoped, pairs)
