@@ -2,9 +2,9 @@
 
 Nodes are distinct system names with a finite copy; edges come from the grid
 join of ``spatial``. The algorithms are iterative DataFrame jobs: each round
-is a join and a grouped minimum, its result is checkpointed to the shared
+is a join and a grouped minimum, its result is written to the shared
 checkpoint folder (so a lost executor never replays earlier rounds), and a
-single count decides whether to go on.
+single check decides whether to go on.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starlane.functions.columns import is_finite
 from starlane.operators.spatial import name_neighbours
-from starlane.session import checkpoint_root
+from starlane.session import materialize
 
 
 def jump_nodes(systems: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     chains quickly. Labels only fall and stay inside their component, so the
     fixpoint is the component minimum.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = edges.select("src", "dst").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    edges = materialize(edges.select("src", "dst"), "graph-edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "graph-labels")
     for _ in range(max_rounds):
         from_neighbours = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
@@ -47,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         jumped = (lowered.join(lowered.select(F.col("node").alias("label"),
                                               F.col("label").alias("label2")), "label", "left")
                   .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        nxt = jumped.checkpoint()
+        nxt = materialize(jumped, "graph-labels")
         changed = (nxt.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = nxt
@@ -73,8 +72,7 @@ def breadth_first(edges: DataFrame, start: str, stop_at: str | None = None,
     start. With ``stop_at`` the search ends once that node is reached.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select("src", "dst").checkpoint()
+    edges = materialize(edges.select("src", "dst"), "graph-edges")
     visited = spark.createDataFrame([(start, 0, None)], "node string, hops bigint, parent string")
     frontier = visited.select("node")
     hops = 0
@@ -83,10 +81,11 @@ def breadth_first(edges: DataFrame, start: str, stop_at: str | None = None,
         reached = (edges.join(frontier.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("parent"))
                    .join(visited.select("node"), "node", "left_anti"))
-        new = reached.select("node", F.lit(hops).cast("bigint").alias("hops"), "parent").checkpoint()
+        new = materialize(reached.select("node", F.lit(hops).cast("bigint").alias("hops"), "parent"),
+                          "search-level")
         if new.isEmpty():
             break
-        visited = visited.unionByName(new).checkpoint()
+        visited = materialize(visited.unionByName(new), "search-visited")
         frontier = new.select("node")
         if stop_at is not None and not new.where(F.col("node") == F.lit(stop_at)).isEmpty():
             break

@@ -3,11 +3,12 @@
 ``rank_rows`` numbers rows 1..n in a total order. The table is range-sorted
 across partitions; each row gets its position inside its partition from
 ``monotonically_increasing_id`` (partition index in the upper bits, row number
-in the lower 33), the tagged table is checkpointed to the shared checkpoint
+in the lower 33), the tagged table is written once to the shared checkpoint
 folder so both uses see the same tags, and each partition's offset is the sum
-of the sizes of the partitions before it. Only one row per partition is
-combined in a single place, and that table is bounded by the partition count,
-so it is broadcast.
+of the sizes of the partitions before it. The input is written first as well,
+so the range sort samples stored rows instead of recomputing the input. Only
+one row per partition is combined in a single place, and that table is
+bounded by the partition count, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlane.session import checkpoint_root
+from starlane.session import materialize
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -23,10 +24,9 @@ _ROW_MASK = (1 << _ROW_BITS) - 1
 
 def rank_rows(frame: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based rank in the total order ``order`` (which must break every tie)."""
-    checkpoint_root(frame.sparkSession)
-    tagged = (frame.orderBy(*order)
-              .withColumn("_tag", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    stored = materialize(frame, "rank-input")
+    tagged = materialize(stored.orderBy(*order).withColumn("_tag", F.monotonically_increasing_id()),
+                         "rank-tagged")
     part = F.shiftright(F.col("_tag"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
     offsets = sizes.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,3 +55,15 @@ def build_session(app_name: str = "starlane", master: str | None = None,
 
 def new_id() -> str:
     return uuid.uuid4().hex
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` once as Parquet under the shared checkpoint root and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the input a single
+    time and stores it columnar; a lost executor re-reads the files instead of
+    recomputing earlier stages.
+    """
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
