@@ -7,11 +7,12 @@ Redelivered messages are exact copies under the same ``update_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import seconds_between, utc_day
 from starlane.operators.feeds import distinct_by_id
+from starlane.operators.ranking import rank_rows
 
 UPDATE_COLUMNS = ["update_id", "station_id", "commodity_id", "buy_price", "sell_price", "supply",
                   "demand", "collected_at", "received_at", "source"]
@@ -68,18 +69,29 @@ def unknown_update_keys(updates: DataFrame, stations: DataFrame, commodities: Da
 def price_change_log(updates: DataFrame) -> DataFrame:
     """For each message, the previous message of the same station and commodity and the price changes.
 
-    "Previous" orders by (collected_at, update_id).
+    "Previous" orders by (collected_at, update_id). Messages are numbered in
+    the global order (station_id, commodity_id, collected_at, update_id) and
+    each is joined to the message numbered one lower, which is its predecessor
+    when it has the same station and commodity. The join key is unique, so a
+    station and commodity with a large share of the messages is spread over
+    the cluster like any other, where a window per key would give it to one
+    task.
     """
-    w = Window.partitionBy("station_id", "commodity_id").orderBy("collected_at", "update_id")
-    deduped = dedupe_price_updates(updates)
-    prev = deduped.select(
-        "update_id", "buy_price", "sell_price",
-        F.lag("update_id").over(w).alias("previous_update_id"),
-        F.lag("sell_price").over(w).alias("prev_sell"),
-        F.lag("buy_price").over(w).alias("prev_buy"))
-    has_prev = F.col("previous_update_id").isNotNull()
-    return prev.select(
-        "update_id", "previous_update_id",
+    deduped = dedupe_price_updates(updates).select(
+        "update_id", "station_id", "commodity_id", "collected_at", "buy_price", "sell_price")
+    order = [F.asc("station_id"), F.asc("commodity_id"), F.asc("collected_at"), F.asc("update_id")]
+    numbered = rank_rows(deduped, order, "n")
+    before = numbered.select(
+        (F.col("n") + 1).alias("n"), F.col("update_id").alias("previous_update_id"),
+        F.col("station_id").alias("p_station"), F.col("commodity_id").alias("p_commodity"),
+        F.col("sell_price").alias("prev_sell"), F.col("buy_price").alias("prev_buy"))
+    joined = numbered.join(before, "n", "left")
+    same_key = ((F.col("p_station") == F.col("station_id"))
+                & (F.col("p_commodity") == F.col("commodity_id")))
+    has_prev = F.coalesce(same_key, F.lit(False))
+    return joined.select(
+        "update_id",
+        F.when(has_prev, F.col("previous_update_id")).alias("previous_update_id"),
         F.when(has_prev, F.col("sell_price") - F.col("prev_sell")).alias("sell_change"),
         F.when(has_prev, F.col("buy_price") - F.col("prev_buy")).alias("buy_change"))
 
