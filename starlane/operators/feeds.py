@@ -35,12 +35,63 @@ def distinct_by_id(feed: DataFrame, key: str = "id") -> DataFrame:
     return feed.dropDuplicates([key])
 
 
+def lookup_by_id(feed: DataFrame, key: str = "id", latest: str | None = None) -> DataFrame:
+    """One record per id; with ``latest`` the record with the highest value of that column wins.
+
+    Without ``latest`` the repeated rows of an id must be identical copies and
+    any one is kept. With it, the choice is a grouped ``max_by`` over the whole
+    record, combined map-side, so an id repeated many times is never gathered
+    in one place; ties on ``latest`` go to the larger record.
+    """
+    if latest is None:
+        return distinct_by_id(feed, key)
+    others = [c for c in feed.columns if c != key]
+    order = F.struct(F.col(latest), F.struct(*others))
+    best = feed.groupBy(key).agg(F.max_by(F.struct(*others), order).alias("_r"))
+    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*feed.columns)
+
+
 def commodity_lookup(commodities: DataFrame) -> DataFrame:
     """One flat row per commodity with its category name read out of the nested record."""
     return commodities.select(
         "id", "name", F.col("category.name").alias("category"), "average_price")
 
 
+def commodity_category(commodities: DataFrame) -> DataFrame:
+    """(id, name, category): each commodity's category name read out of its nested record."""
+    return commodities.select("id", "name", F.col("category.name").alias("category"))
+
+
+def systems_with_stations(star_systems: DataFrame, stations: DataFrame) -> DataFrame:
+    """Distinct feed systems that some station names by id, even a station without listings."""
+    used = stations.select(F.col("system_id").alias("id"))
+    return distinct_by_id(star_systems).join(used, "id", "left_semi")
+
+
+def resolve_station_system(stations: DataFrame, star_systems: DataFrame) -> DataFrame:
+    """Distinct stations with the name of their system; a station naming no known system is left out.
+
+    Each station matches at most one system, so the join never multiplies rows;
+    ``feed_orphan_check`` reports the stations it leaves out.
+    """
+    return (distinct_by_id(stations)
+            .select(F.col("id").alias("station_id"), F.col("name").alias("station"), "system_id")
+            .join(system_names(star_systems), "system_id")
+            .select("station_id", "station", "system_id", "system_name"))
+
+
+def resolve_listing_commodity(listings: DataFrame, commodities: DataFrame) -> DataFrame:
+    """Feed listings with their commodity's name, category and average price (inner join on id).
+
+    The commodity feed is one row per kind of good, so it is the small side of
+    this join; the planner broadcasts it when its measured size allows.
+    """
+    commods = commodity_lookup(commodities).select(
+        F.col("id").alias("commodity_id"), F.col("name").alias("commodity"), "category",
+        "average_price")
+    return listings.join(commods, "commodity_id")
+
+
 def system_names(star_systems: DataFrame) -> DataFrame:
     return distinct_by_id(star_systems).select(F.col("id").alias("system_id"),
                                                F.col("name").alias("system_name"))
@@ -63,12 +114,8 @@ def explode_listings(stations: DataFrame) -> DataFrame:
 
 def feed_listings(star_systems: DataFrame, stations: DataFrame, commodities: DataFrame) -> DataFrame:
     """Typed flat listings resolved to system and commodity names; unknown references left out."""
-    commods = commodity_lookup(commodities).select(
-        F.col("id").alias("commodity_id"), F.col("name").alias("commodity"), "category",
-        "average_price")
-    return (explode_listings(stations)
-            .join(system_names(star_systems), "system_id")
-            .join(commods, "commodity_id")
+    located = explode_listings(stations).join(system_names(star_systems), "system_id")
+    return (resolve_listing_commodity(located, commodities)
             .select("listing_id", "station_id", "station", "system_id", "system_name",
                     "commodity_id", "commodity", "category", "average_price",
                     "buy_price", "sell_price", "supply", "demand", "collected_at"))
@@ -76,9 +123,7 @@ def feed_listings(star_systems: DataFrame, stations: DataFrame, commodities: Dat
 
 def converted_systems(star_systems: DataFrame, stations: DataFrame) -> DataFrame:
     """The System table: distinct systems that have at least one station, size blank."""
-    used = stations.select(F.col("system_id").alias("id"))
-    return (distinct_by_id(star_systems)
-            .join(used, "id", "left_semi")
+    return (systems_with_stations(star_systems, stations)
             .select(F.col("id").alias("SystemId"), F.col("name").alias("SystemName"),
                     F.col("x").alias("SystemX"), F.col("y").alias("SystemY"),
                     F.col("z").alias("SystemZ"), F.lit(None).cast("string").alias("SystemSize")))

@@ -85,11 +85,40 @@ def system_pairs_within_jump(systems: DataFrame, max_jump: float) -> DataFrame:
     (system_a, system_b, distance).
     """
     distinct = systems.select("system_name", "x", "y", "z").distinct()
-    return (near_point_pairs(distinct, max_jump)
-            .groupBy(F.col("name_1").alias("system_a"), F.col("name_2").alias("system_b"))
+    return unordered_system_pairs(near_point_pairs(distinct, max_jump), "name_1", "name_2")
+
+
+def unordered_system_pairs(pairs: DataFrame, first: str = "system_a",
+                           second: str = "system_b") -> DataFrame:
+    """One row per unordered pair of names, with the smallest distance among its rows.
+
+    ``pairs`` may hold either order of a pair and several rows per pair (one
+    per pair of copies). The smaller name becomes ``system_a``; grouping on
+    both names, not on a joined label, keeps names containing the label's
+    separator apart. The minimum is combined map-side before the shuffle.
+    """
+    return (pairs
+            .groupBy(F.least(first, second).alias("system_a"),
+                     F.greatest(first, second).alias("system_b"))
             .agg(F.min("distance").alias("distance")))
 
 
+def ordered_system_pairs(systems: DataFrame, max_jump: float) -> DataFrame:
+    """Both orders of every pair of copies within ``max_jump``, and each copy with itself once.
+
+    This is the raw form the unordered pairs are reduced from; it has
+    (system_a, system_b, distance) with possibly repeated name pairs.
+    """
+    distinct = systems.select("system_name", "x", "y", "z").distinct()
+    near = near_point_pairs(distinct, max_jump)
+    forward = near.select(F.col("name_1").alias("system_a"), F.col("name_2").alias("system_b"),
+                          "distance")
+    backward = (near.where(F.col("name_1") != F.col("name_2"))
+                .select(F.col("name_2").alias("system_a"), F.col("name_1").alias("system_b"),
+                        "distance"))
+    return forward.unionByName(backward)
+
+
 def with_pair_token(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("pair_token", pair_token("system_a", "system_b"))
 

@@ -74,6 +74,32 @@ def matched_legs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
             .where(F.col("leg_a").isNotNull() | F.col("leg_b").isNotNull()))
 
 
+def candidate_legs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every one-way leg of a station pair: bought where on sale and in stock, sold where listed.
+
+    The profit per unit may be zero or negative here; ``profitable_legs`` keeps
+    the legs that gain money.
+    """
+    buyable_a = (F.col("buy_a") > 0) & (F.col("stock_a") > 0)
+    buyable_b = (F.col("buy_b") > 0) & (F.col("stock_b") > 0)
+    sides = F.array(
+        F.when(buyable_a, F.struct(F.lit("a").alias("side"), F.col("buy_a").alias("buy_price"),
+                                   leg_profit("sell_b", "buy_a").alias("profit"))),
+        F.when(buyable_b, F.struct(F.lit("b").alias("side"), F.col("buy_b").alias("buy_price"),
+                                   leg_profit("sell_a", "buy_b").alias("profit"))),
+    )
+    return (commodity_matches(pairs, listings)
+            .select(*STATION_PAIR_KEY, "distance", "commodity", F.explode(sides).alias("s"))
+            .where(F.col("s").isNotNull())
+            .select(*STATION_PAIR_KEY, "distance", F.col("s.side").alias("side"), "commodity",
+                    F.col("s.buy_price").alias("buy_price"), F.col("s.profit").alias("profit")))
+
+
+def profitable_legs(legs: DataFrame) -> DataFrame:
+    """Legs that gain money: profit per unit above zero."""
+    return legs.where(F.col("profit") > 0)
+
+
 def trade_legs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """All profitable one-way trades per station pair, side and commodity."""
     legs = matched_legs(pairs, listings)

@@ -19,9 +19,16 @@ from starlane.operators.listings import (
     purchasable_listings,
 )
 from starlane.operators.markets import attach_markets, nest_markets
-from starlane.operators.spatial import system_pairs_within_jump, with_pair_token
+from starlane.functions.columns import distance_3d, is_finite, truncate_stock
+from starlane.operators.spatial import (
+    ordered_system_pairs,
+    system_pairs_within_jump,
+    unordered_system_pairs,
+    with_pair_token,
+)
 from starlane.operators.systems import (
     DEFAULT_BLACKLIST,
+    distinct_system_keys,
     exclude_blacklisted,
     lookup_system,
     centre_of,
@@ -31,7 +38,9 @@ from starlane.operators.systems import (
 )
 from starlane.operators.trade import (
     best_commodity_per_leg,
+    candidate_legs,
     common_commodities,
+    profitable_legs,
     round_trips,
     station_pairs,
     trade_legs,
@@ -98,6 +107,12 @@ def purchasable_listings_query(spark: SparkSession, folder: str) -> DataFrame:
     return purchasable_listings(latest_listing(export_listings(spark, folder)))
 
 
+def truncate_stock_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each SC row's stock text next to its whole-number stock, truncated toward zero."""
+    rows = validate.split_market_rows(tables.market_rows(spark, folder))[0]
+    return rows.select("SCId", "SCStationStock", truncate_stock("SCStationStock").alias("stock"))
+
+
 # Systems
 
 def exclude_blacklisted_query(spark: SparkSession, folder: str,
@@ -122,6 +137,25 @@ def systems_within_radius_query(spark: SparkSession, folder: str, current: str |
     return systems_within_radius(systems, current, radius)
 
 
+def distance_3d_query(spark: SparkSession, folder: str, current: str | None = None,
+                      blacklist: Iterable[str] = BLACKLIST) -> DataFrame:
+    """Every distinct finite system copy with its straight-line distance to the current system.
+
+    The current system defaults to the busiest trading system; its coordinates
+    enter the plan as literals, so this is a single map over the systems.
+    """
+    current = current or busiest_trading_system(spark, folder, blacklist)
+    systems = exclude_blacklisted(export_systems(spark, folder), blacklist)
+    cx, cy, cz = centre_of(systems, current)
+    return (systems.where(is_finite("x", "y", "z")).select("system_name", "x", "y", "z").distinct()
+            .withColumn("distance", distance_3d("x", "y", "z", F.lit(cx), F.lit(cy), F.lit(cz))))
+
+
+def distinct_system_keys_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct system names of the valid System rows."""
+    return distinct_system_keys(export_systems(spark, folder))
+
+
 def systems_with_listings_query(spark: SparkSession, folder: str,
                                 blacklist: Iterable[str] = BLACKLIST) -> DataFrame:
     systems = exclude_blacklisted(export_systems(spark, folder), blacklist)
@@ -139,6 +173,19 @@ def system_pairs_within_jump_query(spark: SparkSession, folder: str,
     return with_pair_token(system_pairs_within_jump(scope.systems, max_jump))
 
 
+def unordered_system_pairs_query(spark: SparkSession, folder: str,
+                                 max_jump: float = MAX_JUMP) -> DataFrame:
+    """Both orders of every near pair of trading-system copies, reduced to one row per pair."""
+    scope = search_scope(spark, folder, max_jump)
+    return unordered_system_pairs(ordered_system_pairs(scope.systems, max_jump))
+
+
+def pair_token_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
+    """Each system pair within one jump with its order-independent label."""
+    scope = search_scope(spark, folder, max_jump)
+    return with_pair_token(scope.pairs).select("system_a", "system_b", "pair_token")
+
+
 # Station pairs and trades
 
 def station_pairs_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
@@ -156,6 +203,19 @@ def trade_legs_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUM
     return trade_legs(scope.pairs, scope.listings)
 
 
+def leg_profit_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
+    """Every one-way leg from a purchasable listing to a station listing the same commodity,
+    with its profit per unit, gainful or not."""
+    scope = search_scope(spark, folder, max_jump)
+    return candidate_legs(scope.pairs, scope.listings)
+
+
+def profitable_legs_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
+    """The legs of ``leg_profit_query`` that gain money."""
+    scope = search_scope(spark, folder, max_jump)
+    return profitable_legs(candidate_legs(scope.pairs, scope.listings))
+
+
 def best_commodity_per_leg_query(spark: SparkSession, folder: str,
                                  max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
@@ -167,6 +227,26 @@ def round_trips_query(spark: SparkSession, folder: str, max_jump: float = MAX_JU
     return round_trips(scope.pairs, scope.listings)
 
 
+def round_trip_profit_query(spark: SparkSession, folder: str,
+                            max_jump: float = MAX_JUMP) -> DataFrame:
+    """Per round trip, the profit of each direction and their sum."""
+    scope = search_scope(spark, folder, max_jump)
+    return round_trips(scope.pairs, scope.listings).select(
+        "system_a", "system_b", "station_a", "station_b", "profit_a", "profit_b", "profit")
+
+
+def best_route_per_system_pair_query(spark: SparkSession, folder: str,
+                                     max_jump: float = MAX_JUMP) -> DataFrame:
+    """The best round trip of every system pair within one jump, before ranking."""
+    return route_plan.unranked_routes(export_systems(spark, folder), export_listings(spark, folder),
+                                      max_jump)
+
+
+def rank_routes_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
+    """The best routes numbered 1.. in profit order, names breaking ties."""
+    return route_plan.rank_routes(best_route_per_system_pair_query(spark, folder, max_jump))
+
+
 def nest_markets_query(spark: SparkSession, folder: str) -> DataFrame:
     return nest_markets(search_scope(spark, folder).listings)
 

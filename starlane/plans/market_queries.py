@@ -42,6 +42,40 @@ def commodity_lookup_query(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.commodity_lookup(tables.commodities(spark, folder))
 
 
+def commodity_category_query(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.commodity_category(tables.commodities(spark, folder))
+
+
+def lookup_by_id_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One station record per id, the most recently updated copy winning."""
+    return feeds.lookup_by_id(tables.stations(spark, folder), "id", latest="updated_at")
+
+
+def systems_with_stations_query(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.systems_with_stations(tables.star_systems(spark, folder),
+                                       tables.stations(spark, folder))
+
+
+def resolve_station_system_query(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.resolve_station_system(tables.stations(spark, folder),
+                                        tables.star_systems(spark, folder))
+
+
+def explode_listings_query(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.explode_listings(tables.stations(spark, folder))
+
+
+def resolve_listing_commodity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's listings with their commodity's name, category and average price."""
+    return feeds.resolve_listing_commodity(feeds.explode_listings(tables.stations(spark, folder)),
+                                           tables.commodities(spark, folder))
+
+
+def listings_export_layout_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved feed listings in the 31 all-text SC columns (unknown references left out)."""
+    return feeds.sc_rows_from_feeds(*_feeds(spark, folder))
+
+
 def feed_listings_query(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.feed_listings(*_feeds(spark, folder))
 

@@ -335,3 +335,37 @@ FROM (SELECT *, row_number() OVER (PARTITION BY station_id, commodity_id
                                             origin_id DESC) AS rn FROM entries)
 WHERE rn = 1
 """
+
+COMMODITY_CATEGORY_SQL = "SELECT id, name, category.name AS category FROM commodities"
+
+LOOKUP_BY_ID_SQL = """
+SELECT id, name, system_id, updated_at, listings FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn FROM stations
+) WHERE rn = 1
+"""
+
+SYSTEMS_WITH_STATIONS_SQL = "WITH " + _FEED + """
+SELECT id, name, x, y, z FROM feed_systems WHERE id IN (SELECT system_id FROM stations)
+"""
+
+RESOLVE_STATION_SYSTEM_SQL = "WITH " + _FEED + """
+SELECT st.id AS station_id, st.name AS station, st.system_id, s.name AS system_name
+FROM feed_stations st JOIN feed_systems s ON s.id = st.system_id
+"""
+
+EXPLODE_LISTINGS_SQL = "WITH " + _FEED + """
+SELECT station_id, station, system_id, l.id AS listing_id, l.commodity_id AS commodity_id,
+       l.buy_price AS buy_price, l.sell_price AS sell_price, l.supply AS supply,
+       l.demand AS demand, l.collected_at AS collected_at
+FROM feed_exploded
+"""
+
+RESOLVE_LISTING_COMMODITY_SQL = "WITH " + _FEED + """
+SELECT e.l.commodity_id AS commodity_id, e.station_id, e.station, e.system_id, e.l.id AS listing_id,
+       e.l.buy_price AS buy_price, e.l.sell_price AS sell_price, e.l.supply AS supply,
+       e.l.demand AS demand, e.l.collected_at AS collected_at,
+       c.name AS commodity, c.category.name AS category, c.average_price
+FROM feed_exploded e JOIN commodities c ON c.id = e.l.commodity_id
+"""
+
+LISTINGS_EXPORT_LAYOUT_SQL = CONVERT_FEEDS_SQL

@@ -256,3 +256,40 @@ SELECT rank, distance AS Distance,
        profit AS Profit
 FROM ranked
 """
+
+TRUNCATE_STOCK_SQL = "WITH " + _LISTINGS + r"""
+SELECT SCId, SCStationStock, CAST(regexp_extract(SCStationStock, '^([+-]?[0-9]+)', 1) AS BIGINT) AS stock
+FROM market_checked WHERE reason IS NULL
+"""
+
+DISTINCT_SYSTEM_KEYS_SQL = "WITH " + _SYSTEMS + "SELECT DISTINCT system_name FROM typed_systems"
+
+DISTANCE_3D_SQL = "WITH " + ",".join([_SYSTEMS, _LISTINGS, _SCOPE, _BUSIEST]) + """
+SELECT DISTINCT system_name, x, y, z,
+       sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz)) AS distance
+FROM systems, centre WHERE isfinite(x) AND isfinite(y) AND isfinite(z)
+"""
+
+UNORDERED_SYSTEM_PAIRS_SQL = _WITH_ALL + "SELECT system_a, system_b, distance FROM pairs"
+
+PAIR_TOKEN_SQL = _WITH_ALL + "SELECT system_a, system_b, system_a || '__' || system_b AS pair_token FROM pairs"
+
+LEG_PROFIT_SQL = _WITH_ALL + """
+SELECT system_a, system_b, station_a, station_b, distance, 'a' AS side, commodity,
+       buy_a AS buy_price, sell_b - buy_a AS profit
+FROM matches WHERE buy_a > 0 AND stock_a > 0
+UNION ALL
+SELECT system_a, system_b, station_a, station_b, distance, 'b' AS side, commodity,
+       buy_b AS buy_price, sell_a - buy_b AS profit
+FROM matches WHERE buy_b > 0 AND stock_b > 0
+"""
+
+PROFITABLE_LEGS_SQL = TRADE_LEGS_SQL
+
+ROUND_TRIP_PROFIT_SQL = _WITH_ALL + """
+SELECT system_a, system_b, station_a, station_b, profit_a, profit_b, profit FROM trips
+"""
+
+BEST_ROUTE_PER_SYSTEM_PAIR_SQL = _WITH_ALL + "SELECT * FROM routes"
+
+RANK_ROUTES_SQL = BEST_ROUTES_SQL

@@ -155,3 +155,30 @@ def test_grid_join_equals_all_pairs(spark, points, limit):
             if d < limit:
                 want.append((min(p[0], q[0]), max(p[0], q[0]), round(d, 9)))
     assert got == sorted(want)
+
+
+def test_lookup_by_id_keeps_the_newest_copy(spark):
+    import datetime as dt
+    from starlane.operators.feeds import lookup_by_id
+    rows = [(1, "Old Port", 10, dt.datetime(2020, 1, 1)), (1, "New Port", 10, dt.datetime(2021, 1, 1)),
+            (2, "Solo", 11, None), (3, "Tied", 12, dt.datetime(2020, 5, 5)),
+            (3, "Tied", 12, dt.datetime(2020, 5, 5))]
+    frame = spark.createDataFrame(rows, "id bigint, name string, system_id bigint, updated_at timestamp")
+    got = {r["id"]: r["name"] for r in lookup_by_id(frame, "id", latest="updated_at").collect()}
+    assert got == {1: "New Port", 2: "Solo", 3: "Tied"}
+
+
+def test_unordered_pairs_from_both_orders_and_copies(spark):
+    from starlane.operators.spatial import ordered_system_pairs, unordered_system_pairs
+    systems = spark.createDataFrame([("B", 0.0, 0.0, 0.0), ("A", 3.0, 0.0, 0.0), ("A", 1.0, 0.0, 0.0),
+                                     ("A__B", 2.0, 0.0, 0.0), ("C", 500.0, 0.0, 0.0)], SYS)
+    ordered = ordered_system_pairs(systems, 30.0)
+    assert ordered.where("system_a = 'B' AND system_b = 'A'").count() == 2
+    got = {(r["system_a"], r["system_b"]): r["distance"]
+           for r in unordered_system_pairs(ordered).collect()}
+    assert got == system_pairs_dict(system_pairs_within_jump(systems, 30.0))
+    assert got[("A", "B")] == 1.0 and got[("A", "A")] == 0.0 and ("C", "C") in got
+
+
+def system_pairs_dict(pairs):
+    return {(r["system_a"], r["system_b"]): r["distance"] for r in pairs.collect()}

@@ -9,6 +9,14 @@ from starlane.plans import market_queries_sql as sql
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = {
+    "commodity_category": (q.commodity_category_query, sql.COMMODITY_CATEGORY_SQL),
+    "lookup_by_id": (q.lookup_by_id_query, sql.LOOKUP_BY_ID_SQL),
+    "systems_with_stations": (q.systems_with_stations_query, sql.SYSTEMS_WITH_STATIONS_SQL),
+    "resolve_station_system": (q.resolve_station_system_query, sql.RESOLVE_STATION_SYSTEM_SQL),
+    "explode_listings": (q.explode_listings_query, sql.EXPLODE_LISTINGS_SQL),
+    "resolve_listing_commodity": (q.resolve_listing_commodity_query,
+                                  sql.RESOLVE_LISTING_COMMODITY_SQL),
+    "listings_export_layout": (q.listings_export_layout_query, sql.LISTINGS_EXPORT_LAYOUT_SQL),
     "commodity_lookup": (q.commodity_lookup_query, sql.COMMODITY_LOOKUP_SQL),
     "feed_listings": (q.feed_listings_query, sql.FEED_LISTINGS_SQL),
     "converted_systems": (q.converted_systems_query, sql.CONVERTED_SYSTEMS_SQL),

@@ -9,6 +9,17 @@ from starlane.plans import route_search_sql as sql
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = {
+    "truncate_stock": (q.truncate_stock_query, sql.TRUNCATE_STOCK_SQL),
+    "distinct_system_keys": (q.distinct_system_keys_query, sql.DISTINCT_SYSTEM_KEYS_SQL),
+    "distance_3d": (q.distance_3d_query, sql.DISTANCE_3D_SQL),
+    "unordered_system_pairs": (q.unordered_system_pairs_query, sql.UNORDERED_SYSTEM_PAIRS_SQL),
+    "pair_token": (q.pair_token_query, sql.PAIR_TOKEN_SQL),
+    "leg_profit": (q.leg_profit_query, sql.LEG_PROFIT_SQL),
+    "profitable_legs": (q.profitable_legs_query, sql.PROFITABLE_LEGS_SQL),
+    "round_trip_profit": (q.round_trip_profit_query, sql.ROUND_TRIP_PROFIT_SQL),
+    "best_route_per_system_pair": (q.best_route_per_system_pair_query,
+                                   sql.BEST_ROUTE_PER_SYSTEM_PAIR_SQL),
+    "rank_routes": (q.rank_routes_query, sql.RANK_ROUTES_SQL),
     "validate_system_rows": (q.validate_system_rows_query, sql.VALIDATE_SYSTEM_ROWS_SQL),
     "validate_market_rows": (q.validate_market_rows_query, sql.VALIDATE_MARKET_ROWS_SQL),
     "typed_systems": (q.typed_systems_query, sql.TYPED_SYSTEMS_SQL),
