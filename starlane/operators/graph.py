@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starlane.functions.columns import is_finite
 from starlane.operators.spatial import name_neighbours
-from starlane.session import materialize
+from starlane.session import materialize, scratch_folder
 
 
 def jump_nodes(systems: DataFrame) -> DataFrame:
@@ -42,15 +42,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         from_neighbours = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
         lowered = (labels.join(from_neighbours, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nlabel", "label")).alias("label")))
         jumped = (lowered.join(lowered.select(F.col("node").alias("label"),
                                               F.col("label").alias("label2")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        nxt = materialize(jumped, "graph-labels")
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
+                  .select("node", "old", F.least("label", F.coalesce("label2", "label")).alias("label")))
+        # The round's output carries whether each label fell, so the stop test
+        # reads the stored round instead of joining it with the previous one.
+        stored = materialize(jumped.select("node", "label",
+                                           (F.col("label") != F.col("old")).alias("changed")),
+                             "graph-labels")
+        labels = stored.select("node", "label")
+        if stored.where(F.col("changed")).isEmpty():
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
@@ -70,26 +73,36 @@ def breadth_first(edges: DataFrame, start: str, stop_at: str | None = None,
 
     ``parent`` is the smallest-named neighbour one hop closer, null for the
     start. With ``stop_at`` the search ends once that node is reached.
+
+    ``edges`` must hold both directions of every edge. Then a neighbour of a
+    node at level k lies at level k - 1, k or k + 1, so the nodes first
+    reached from level k are its neighbours minus levels k - 1 and k. Each
+    round reads only the frontier and the level before it, never the whole
+    visited set, and writes its level once as the folder ``hops=k`` of one
+    table, which is read back whole at the end.
     """
     spark = edges.sparkSession
     edges = materialize(edges.select("src", "dst"), "graph-edges")
-    visited = spark.createDataFrame([(start, 0, None)], "node string, hops bigint, parent string")
-    frontier = visited.select("node")
-    hops = 0
-    for _ in range(max_rounds):
-        hops += 1
+    levels = scratch_folder(spark, "search-levels")
+    first = spark.createDataFrame([(start, None)], "node string, parent string")
+    first.write.parquet(f"{levels}/hops=0")
+    previous = spark.createDataFrame([], "node string")
+    frontier = spark.read.parquet(f"{levels}/hops=0").select("node")
+    for hops in range(1, max_rounds + 1):
         reached = (edges.join(frontier.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("parent"))
-                   .join(visited.select("node"), "node", "left_anti"))
-        new = materialize(reached.select("node", F.lit(hops).cast("bigint").alias("hops"), "parent"),
-                          "search-level")
+                   .join(frontier, "node", "left_anti")
+                   .join(previous, "node", "left_anti"))
+        path = f"{levels}/hops={hops}"
+        reached.write.parquet(path)
+        new = spark.read.parquet(path)
         if new.isEmpty():
             break
-        visited = materialize(visited.unionByName(new), "search-visited")
-        frontier = new.select("node")
+        previous, frontier = frontier, new.select("node")
         if stop_at is not None and not new.where(F.col("node") == F.lit(stop_at)).isEmpty():
             break
-    return visited
+    return (spark.read.parquet(levels)
+            .select("node", F.col("hops").cast("bigint").alias("hops"), "parent"))
 
 
 def jump_hops(systems: DataFrame, max_jump: float, start: str) -> DataFrame:
