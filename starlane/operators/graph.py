@@ -115,15 +115,22 @@ def jump_hops(systems: DataFrame, max_jump: float, start: str) -> DataFrame:
 
 
 def path_from_search(search: DataFrame, target: str) -> list[str]:
-    """Names from the search start to ``target`` along parent links; empty when unreached."""
-    row = search.where(F.col("node") == F.lit(target)).select("parent").first()
+    """Names from the search start to ``target`` along parent links; empty when unreached.
+
+    Each step back reads only the level one hop closer to the start, which
+    the search stores as its own folder, so a step scans one level, not the
+    whole search.
+    """
+    row = search.where(F.col("node") == F.lit(target)).select("parent", "hops").first()
     if row is None:
         return []
     path = [target]
-    parent = row["parent"]
+    parent, level = row["parent"], row["hops"]
     while parent is not None:
         path.append(parent)
-        row = search.where(F.col("node") == F.lit(parent)).select("parent").first()
+        level -= 1
+        row = (search.where((F.col("hops") == F.lit(level)) & (F.col("node") == F.lit(parent)))
+               .select("parent").first())
         parent = row["parent"] if row else None
     path.reverse()
     return path
