@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Smallest shuffle partition adaptive execution coalesces to (see ``build_session``).
+MIN_PARTITION_SIZE = "256k"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
@@ -36,12 +40,16 @@ def build_session(app_name: str = "starlane", master: str | None = None,
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins from runtime sizes, coalesces small
-    shuffle partitions and splits skewed ones. Timestamps are UTC.
+    shuffle partitions and splits skewed ones. The route search joins small
+    inputs into many rows (station pairs times commodities), so the smallest
+    coalesced partition is kept small: a stage whose input is a few megabytes
+    but whose output is large still runs as many tasks. Timestamps are UTC.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", MIN_PARTITION_SIZE)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
