@@ -103,3 +103,36 @@ def test_live_routes_equal_routes_on_final_market(spark, sf001):
     snapshot = sq.live_market_from_table(spark, sf001)
     expected = live_routes.routes_with_snapshot(*feeds, snapshot)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
+
+
+def test_live_routes_refresh_only_touched_pairs_in_small_batches_with_restart(spark, sf001, scratch):
+    source = os.path.join(scratch, "updates")
+    outputs = live_routes.RouteStreamOutputs(
+        os.path.join(scratch, "market"), os.path.join(scratch, "late"),
+        os.path.join(scratch, "routes"), os.path.join(scratch, "checkpoint"))
+    feeds = (tables.star_systems(spark, sf001), tables.stations(spark, sf001),
+             tables.commodities(spark, sf001))
+    split_table(sf001, "price_updates", source, 6, first=3)
+    live_routes.best_routes_stream(spark, source, *feeds, outputs, max_files_per_trigger=1)
+    # Mid-stream, the incrementally kept routes equal a full search of the market so far.
+    mid = live_routes.routes_with_snapshot(*feeds, market.read_snapshot(spark, outputs.market))
+    assert_same_rows(rows_of_spark(live_routes.read_routes(spark, outputs.routes)), rows_of_spark(mid))
+    split_table(sf001, "price_updates", source, 6)
+    live_routes.best_routes_stream(spark, source, *feeds, outputs, max_files_per_trigger=2)
+    expected = live_routes.routes_with_snapshot(*feeds, sq.live_market_from_table(spark, sf001))
+    assert_same_rows(rows_of_spark(live_routes.read_routes(spark, outputs.routes)),
+                     rows_of_spark(expected))
+
+
+def test_changed_systems_are_those_with_new_entries(spark, sf001):
+    snapshot = sq.live_market_from_table(spark, sf001)
+    one_station = snapshot.select("station_id").orderBy("station_id").first()["station_id"]
+    before = snapshot.where(snapshot.station_id != one_station)
+    changed = live_routes.changed_systems(before, snapshot, tables.star_systems(spark, sf001),
+                                          tables.stations(spark, sf001))
+    expected = (tables.stations(spark, sf001).where(f"id = {one_station}").select("system_id").distinct()
+                .join(tables.star_systems(spark, sf001).selectExpr("id AS system_id", "name AS system_name"),
+                      "system_id").select("system_name").distinct())
+    assert_same_rows(rows_of_spark(changed), rows_of_spark(expected))
+    assert live_routes.changed_systems(snapshot, snapshot, tables.star_systems(spark, sf001),
+                                       tables.stations(spark, sf001)).isEmpty()
