@@ -15,7 +15,6 @@ from starlane.operators import validate
 from starlane.operators.listings import (
     latest_listing,
     listings_from_export,
-    listings_in_scope,
     purchasable_listings,
 )
 from starlane.operators.markets import attach_markets, nest_markets
@@ -63,11 +62,18 @@ def export_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_trading_system(spark: SparkSession, folder: str,
                            blacklist: Iterable[str] = BLACKLIST) -> str:
-    """A default current system: the trading system with the most latest listings, ties to the smaller name."""
+    """A default current system: the trading system with the most latest listings, ties to the smaller name.
+
+    A system's latest listings are one per distinct (station, commodity) of
+    its valid entries, so they are counted as distinct keys, without building
+    the latest listings themselves; the count is a two-level aggregate that
+    combines map-side. Only names of non-blacklisted systems count.
+    """
     systems = exclude_blacklisted(export_systems(spark, folder), blacklist)
-    latest = latest_listing(export_listings(spark, folder))
-    counts = (listings_in_scope(latest, systems_with_listings(systems, latest))
-              .groupBy("system_name").count())
+    counts = (export_listings(spark, folder)
+              .groupBy("system_name")
+              .agg(F.count_distinct(F.struct("station", "commodity")).alias("count"))
+              .join(systems.select("system_name"), "system_name", "left_semi"))
     row = counts.orderBy(F.desc("count"), F.asc("system_name")).select("system_name").first()
     if row is None:
         raise ValueError("no trading system in the tables")
