@@ -51,11 +51,32 @@ def test_loops_match_brute_force(spark, sf001):
                     continue
                 p3 = out.get(s3, {}).get(s1)
                 if p3 is not None:
-                    total = p1 + p2 + p3
-                    best = total if best is None or total > best else best
+                    candidate = (-(p1 + p2 + p3), s2, s3)
+                    best = candidate if best is None or candidate < best else best
         if best is not None:
-            expected[s1] = best
-    got = {(r["system_name"], r["station"]): r["profit"]
+            expected[s1] = (-best[0], best[1], best[2])
+    got = {(r["system_name"], r["station"]): (r["profit"], (r["second_system"], r["second_station"]),
+                                              (r["third_system"], r["third_station"]))
            for r in loops.best_three_stop_loops(spark.createDataFrame(legs)).collect()}
     assert got == expected
     assert len(got) > 0
+
+
+def test_loops_around_a_hub_and_one_way_edges(spark):
+    # Made-up legs: a hub H trades both ways with spokes S0..S5; only S0-S1 and S2-S3 close
+    # triangles, and S2 -> S3 runs one way, so the loops around it go in one direction only.
+    cols = "from_system string, from_station string, to_system string, to_station string, " \
+           "commodity string, buy_price bigint, profit bigint"
+    rows = []
+    for i in range(6):
+        rows += [("X", "H", "X", f"S{i}", "Ore", 10, 5 + i), ("X", f"S{i}", "X", "H", "Tea", 10, 3)]
+    rows += [("X", "S0", "X", "S1", "Gold", 10, 20), ("X", "S1", "X", "S0", "Gold", 10, 2),
+             ("X", "S2", "X", "S3", "Gold", 10, 17)]
+    got = {r["station"]: (r["profit"], r["second_station"], r["third_station"])
+           for r in loops.best_three_stop_loops(spark.createDataFrame(rows, cols)).collect()}
+    # From H: H->S0->S1->H = 5 + 20 + 3 = 28 and H->S2->S3->H = 7 + 17 + 3 = 27.
+    assert got["H"] == (28, "S0", "S1")
+    assert got["S0"] == (20 + 3 + 5, "S1", "H")
+    assert got["S2"] == (17 + 3 + 7, "S3", "H")
+    assert got["S3"] == (3 + 7 + 17, "H", "S2")
+    assert set(got) == {"H", "S0", "S1", "S2", "S3"}
