@@ -9,6 +9,8 @@ single check decides whether to go on.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,36 +30,63 @@ def jump_edges(systems: DataFrame, max_jump: float) -> DataFrame:
         F.col("system_name").alias("src"), F.col("neighbour").alias("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, component) where component is the smallest node name connected to it.
+def _star_round(edges: DataFrame, large: bool) -> DataFrame:
+    """Tie neighbours to the smallest node around each ``src``.
 
-    Each round lowers every label to the smallest label among its neighbours,
-    then jumps each label to its own label's label, which shortens long
-    chains quickly. Labels only fall and stay inside their component, so the
-    fixpoint is the component minimum.
+    ``edges`` holds (src, dst) with dst < src. The large round looks at both
+    directions and moves every larger neighbour to the minimum; the small
+    round moves the smaller neighbours and ``src`` itself. The minimums are
+    stored before they are joined back, so both join inputs are plain
+    shuffles and a hub's edges can be split over many tasks.
     """
-    edges = materialize(edges.select("src", "dst"), "graph-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "graph-labels")
-    for _ in range(max_rounds):
-        from_neighbours = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                           .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
-        lowered = (labels.join(from_neighbours, "node", "left")
-                   .select("node", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        jumped = (lowered.join(lowered.select(F.col("node").alias("label"),
-                                              F.col("label").alias("label2")), "label", "left")
-                  .select("node", "old", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        # The round's output carries whether each label fell, so the stop test
-        # reads the stored round instead of joining it with the previous one.
-        stored = materialize(jumped.select("node", "label",
-                                           (F.col("label") != F.col("old")).alias("changed")),
-                             "graph-labels")
-        labels = stored.select("node", "label")
-        if stored.where(F.col("changed")).isEmpty():
-            break
+    around = edges
+    if large:
+        around = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lows = materialize(around.groupBy("src").agg(F.min("dst").alias("low"))
+                       .select("src", F.least("src", "low").alias("low")), "graph-minimums")
+    joined = around.join(lows, "src")
+    if large:
+        moved = joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
     else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        moved = (joined.where(F.col("dst") > F.col("low"))
+                 .select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                 .unionByName(lows.select("src", F.col("low").alias("dst"))))
+    return materialize(moved.distinct(), "graph-edges")
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes: equal for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every connected node except the smallest of each component.
+
+    ``edges`` has columns (src, dst) in any direction; ``component`` is the
+    smallest node that a chain of edges reaches. Large and small star rounds
+    alternate until every node hangs directly on its minimum, which takes a
+    number of rounds that grows with the logarithm of the longest chain.
+    Edges with a null end and self-links are ignored.
+    """
+    current = materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(), "graph-edges")
+    before = _fingerprint(current)
+    while before[0]:
+        current = _star_round(_star_round(current, large=True), large=False)
+        after = _fingerprint(current)
+        if after == before:
+            break
+        before = after
+    return current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component) for every node; a node without edges is its own component."""
+    labels = component_labels(edges)
+    return (nodes.select("node").join(labels, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def jump_components(systems: DataFrame, max_jump: float) -> DataFrame:
@@ -67,8 +96,7 @@ def jump_components(systems: DataFrame, max_jump: float) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("system_name"), "component", "size")
 
 
-def breadth_first(edges: DataFrame, start: str, stop_at: str | None = None,
-                  max_rounds: int = 100_000) -> DataFrame:
+def breadth_first(edges: DataFrame, start: str, stop_at: str | None = None) -> DataFrame:
     """(node, hops, parent) for every node reachable from ``start``.
 
     ``parent`` is the smallest-named neighbour one hop closer, null for the
@@ -88,7 +116,7 @@ def breadth_first(edges: DataFrame, start: str, stop_at: str | None = None,
     first.write.parquet(f"{levels}/hops=0")
     previous = spark.createDataFrame([], "node string")
     frontier = spark.read.parquet(f"{levels}/hops=0").select("node")
-    for hops in range(1, max_rounds + 1):
+    for hops in itertools.count(1):
         reached = (edges.join(frontier.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("parent"))
                    .join(frontier, "node", "left_anti")
