@@ -76,22 +76,35 @@ class Threshold:
         larger = 100 * smaller // self.percent
         needed = (100 - self.percent) * (smaller + larger) // (100 + self.percent) + 1
         rung = 1
-        while rung < needed:
+        while rung - self.spare(rung) < needed:
             rung = max(rung + 1, rung * 3 // 2)
         return rung
 
+    @staticmethod
+    def spare(parts: int) -> int:
+        """How many parts, equal or not, may go unsigned without losing a link."""
+        return parts // 8 + (parts >= 4)
+
     def similar(self, overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether ``overlap`` is enough for two sets with ``sizes`` elements together."""
         return (100 + self.percent) * overlap >= self.percent * sizes
 
 
 def signatures(shingles: np.ndarray, threshold: Threshold) -> np.ndarray:
-    """A checksum for each part of the set, under each number of parts."""
+    """A checksum for each part of the set, under each number of parts.
+
+    Parts of one or two n-grams, or none, say little and would bring unlike
+    sets together. They are left out where a set has few enough of them that
+    similar sets still share another part.
+    """
     spread, found = _mixed(shingles), []
     for parts in threshold.rungs(len(shingles)):
         sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, (spread >> np.uint64(20)) % np.uint64(parts), spread)
-        found.append(_mixed(sums + np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32)))
+        part = ((spread >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+        np.add.at(sums, part, spread)
+        sums = _mixed(sums + np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32))
+        small = np.bincount(part, minlength=parts) < 3
+        found.append(sums[~small] if small.sum() <= threshold.spare(parts) else sums)
     return np.concatenate(found).view(np.int64)
 
 
@@ -171,24 +184,26 @@ def shingled_documents(documents: DataFrame, width: int, threshold: Threshold) -
 
 
 def compared_groups(rows: DataFrame, group_size: int) -> DataFrame:
-    """(set_key, signature, block): the groups in which sets are compared.
+    """(set_key, cluster, block): the groups in which sets are compared.
 
-    Signatures shared by the very same sets are one group. A group with more
-    than ``group_size`` rows is cut into blocks by hash, and every two blocks
-    are compared in a task of their own, so no task holds a large group.
+    Sets that share signatures, directly or through others, are one cluster,
+    so that each set is sent to one place. A cluster of more than
+    ``group_size`` sets is cut into blocks by hash, and every two blocks are
+    compared in a task of their own, so no task holds a large cluster.
     """
     signed = rows.where(F.col("doc_id").isNotNull()).select("set_key", F.explode("signatures").alias("signature"))
-    groups = (signed.groupBy("signature").agg(
-        F.count("*").alias("_n"), F.bit_xor(F.xxhash64("set_key")).alias("_mix"),
-        F.min("set_key").alias("_low"), F.max("set_key").alias("_high"))
-        .where(F.col("_low") != F.col("_high"))
-        .groupBy("_n", "_mix", "_low", "_high").agg(F.min("signature").alias("signature")))
-    members = signed.join(groups.select("signature", "_n"), "signature").distinct()
+    shared = (signed.groupBy("signature").agg(F.min("set_key").alias("dst"), F.max("set_key").alias("_high"))
+              .where(F.col("dst") != F.col("_high")).drop("_high"))
+    labels = materialize(component_labels(
+        signed.join(shared, "signature").select(F.col("set_key").alias("src"), "dst")), "compared-clusters")
+    clusters = labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
+    sizes = labels.groupBy("component").agg((F.count("*") + 1).alias("_n"))
     blocks = F.ceil(F.col("_n") / group_size).cast("int")
-    own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     pairs = F.transform(F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: (blocks == 1) | (b != own)),
                         lambda b: F.least(b, own) * blocks + F.greatest(b, own))
-    return members.select("set_key", "signature", F.explode(pairs).alias("block"))
+    return clusters.join(sizes, "component").select(
+        F.col("node").alias("set_key"), F.col("component").alias("cluster"), F.explode(pairs).alias("block"))
 
 
 def set_links(documents: DataFrame, rows: DataFrame, width: int, threshold: Threshold, group_size: int) -> DataFrame:
@@ -214,7 +229,7 @@ def set_links(documents: DataFrame, rows: DataFrame, width: int, threshold: Thre
     texts = documents.select(F.col("doc_id").alias("_doc_id"), F.xxhash64("text").alias("_key"), "text")
     found = (texts.join(chosen, (F.col("_doc_id") == F.col("node")) & (F.col("_key") == F.col("_text_key")))
              .select("set_key", "node", "text").mapInPandas(sets, SETS_SCHEMA))
-    return found.join(groups, "set_key").groupBy("signature", "block").applyInPandas(links, "src bigint, dst bigint")
+    return found.join(groups, "set_key").groupBy("cluster", "block").applyInPandas(links, "src bigint, dst bigint")
 
 
 def similar_components(documents: DataFrame, width: int = 3, percent: int = 90, group_size: int = 1000) -> DataFrame:
