@@ -7,8 +7,10 @@ parameters over its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starlane.llm import language_id, mixing, packing, secret_scan, sharding, similarity_join
+from starlane.llm import (embedding_links, language_id, license_scan, mixing, packing, quality_model, search,
+                          secret_scan, sharding, similarity_join)
 from starlane.sources.tables import read_table
 
 
@@ -40,3 +42,25 @@ def shard_documents_query(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from labelled documents that are not held out."""
     return language_id.identify_languages(read_table(spark, folder, "documents"))
+
+
+def license_scan_query(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def embedding_links_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return embedding_links.link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def text_quality_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether its language's limit keeps it."""
+    return quality_model.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def search_documents_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 50."""
+    documents = read_table(spark, folder, "documents")
+    queries = documents.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search_documents(documents, queries)
