@@ -28,33 +28,50 @@ PLAN_SCHEMA = ("plan_length bigint, first_rank bigint, end_rank bigint, per_sequ
 
 # White space as the tokenizer sees it: Python's \s without the four separator controls.
 _SPACE = r"[^\S\x1c-\x1f]"
-_RUN = re.compile(rf"{_SPACE}*(?:\S|[\x1c-\x1f])+|{_SPACE}+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_RUN = re.compile(rf"{_SPACE}*[{_LETTERS}]+(?=[\s!-&(-/:-@\[-`{{-~]|\Z)|{_SPACE}*(?:\S|[\x1c-\x1f])+|{_SPACE}+")
 
 
 class RunEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
     The byte-level tokenizer never joins a character to white space after it,
-    so a text's ids are those of its runs (white space, then the characters up
-    to the next white space), one after the other. Runs repeat, so their ids
-    are kept in a memory of limited size and only new runs are encoded.
+    nor a letter to punctuation after it other than an apostrophe. So a
+    text's ids are those of its runs between such places, one after the
+    other. Runs repeat; their ids are kept in a memory of limited size and
+    only new runs are encoded.
     """
 
-    def __init__(self, tokenizer_json: str, remembered_runs: int = 300_000):
+    def __init__(self, tokenizer_json: str, remembered_runs: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # marker strings in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token has one character for each byte
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.limit = remembered_runs
         self.known: dict[str, bytes] = {}
 
+    def learn(self, runs: set[str]) -> None:
+        """Encode new runs: those that white space sets apart in one go, then cut by their bytes."""
+        apart = [run for run in runs if run[0] in " \n" and not run[-1].isspace()]
+        if apart:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(apart)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.searchsorted(self.token_bytes[ids].cumsum(), np.cumsum([len(r.encode()) for r in apart])) + 1
+            flat, start = ids.tobytes(), 0
+            for run, end in zip(apart, (4 * ends).tolist()):
+                self.known[run] = flat[start:end]
+                start = end
+        others = list(runs.difference(apart))
+        for run, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[run] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         runs = [_RUN.findall(text) for text in texts]
         if len(self.known) > self.limit:
             self.known.clear()
-        new = list(set().union(*runs) - self.known.keys())
-        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[run] = np.array(found.ids, "<u4").tobytes()
+        self.learn(set().union(*runs) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, of_text)) for of_text in runs]
 
 
