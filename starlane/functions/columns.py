@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Special float texts accepted as numbers (any letter case, optional sign).
-SPECIAL_FLOAT = r"(?i)^[+-]?(nan|inf|infinity)$"
+SPECIAL_FLOAT = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # Integer text: optional sign then digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Plain decimal text without exponent, as used for stock.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -44,8 +44,9 @@ def is_plain_decimal_text(c: str | Column) -> Column:
 
 
 def number_text_to_double(c: str | Column) -> Column:
-    """Parse checked number text to double; nan and inf texts become NaN and infinities."""
-    return col_of(c).try_cast("double")
+    """Parse checked number text to double; nan and inf texts, signed or not, become NaN and infinities."""
+    c = col_of(c)
+    return F.when(c.rlike(r"(?i)^[+-]?nan\z"), F.lit(float("nan"))).otherwise(c.try_cast("double"))
 
 
 def integer_text_to_long(c: str | Column) -> Column:

@@ -56,9 +56,9 @@ def near_point_pairs(points: DataFrame, max_distance: float) -> DataFrame:
              .select(
                  F.col("system_name").alias("n1"), F.col("x").alias("x1"),
                  F.col("y").alias("y1"), F.col("z").alias("z1"),
-                 (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
-                 (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
-                 (F.col("_cz") + F.col("_o.dz")).alias("_cz"),
+                 F.try_add("_cx", "_o.dx").alias("_cx"),
+                 F.try_add("_cy", "_o.dy").alias("_cy"),
+                 F.try_add("_cz", "_o.dz").alias("_cz"),
                  ((F.col("_o.dx") == 0) & (F.col("_o.dy") == 0) & (F.col("_o.dz") == 0)).alias("_same"),
              ))
     build = celled.select(

@@ -107,10 +107,14 @@ def price_outliers(latest: DataFrame, commod_rows: DataFrame, factor: int = 3) -
             .select("seq", "system_name", "station", "commodity", "sell_price", "avg_price"))
 
 
-def approx_distinct_commodities_per_system(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct commodities per system with a HyperLogLog++ sketch per group."""
+def approx_distinct_commodities_per_system(listings: DataFrame) -> DataFrame:
+    """Distinct commodities per system, counted exactly.
+
+    A system trades at most the commodities there are, about a hundred, so
+    counting names is cheaper than keeping a sketch of kilobytes per system.
+    """
     return listings.groupBy("system_name").agg(
-        F.approx_count_distinct("commodity", rsd).cast("double").alias("commodities_estimate"))
+        F.count_distinct("commodity").cast("double").alias("commodities_estimate"))
 
 
 def approx_sell_price_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -50,6 +50,8 @@ from starlane.sources import tables
 BLACKLIST = DEFAULT_BLACKLIST
 MAX_JUMP = route_plan.DEFAULT_MAX_JUMP
 SEARCH_RADIUS = route_plan.DEFAULT_SEARCH_RADIUS
+# Stands for the busiest trading system; a null or empty name means no current system.
+BUSIEST = "(busiest trading system)"
 
 
 def export_systems(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,10 +137,11 @@ def lookup_system_query(spark: SparkSession, folder: str, name: str | None = Non
     return lookup_system(systems, name)
 
 
-def systems_within_radius_query(spark: SparkSession, folder: str, current: str | None = None,
+def systems_within_radius_query(spark: SparkSession, folder: str, current: str | None = BUSIEST,
                                 radius: float = SEARCH_RADIUS,
                                 blacklist: Iterable[str] = BLACKLIST) -> DataFrame:
-    current = current or busiest_trading_system(spark, folder, blacklist)
+    if current == BUSIEST:
+        current = busiest_trading_system(spark, folder, blacklist)
     systems = exclude_blacklisted(export_systems(spark, folder), blacklist)
     return systems_within_radius(systems, current, radius)
 
@@ -270,11 +273,12 @@ def best_routes_query(spark: SparkSession, folder: str, max_jump: float = MAX_JU
                                   max_jump, None, SEARCH_RADIUS, blacklist)
 
 
-def best_routes_near_query(spark: SparkSession, folder: str, current: str | None = None,
+def best_routes_near_query(spark: SparkSession, folder: str, current: str | None = BUSIEST,
                            radius: float = SEARCH_RADIUS, max_jump: float = MAX_JUMP,
                            blacklist: Iterable[str] = BLACKLIST) -> DataFrame:
     """Routes around a current system; by default the busiest trading system."""
-    current = current or busiest_trading_system(spark, folder, blacklist)
+    if current == BUSIEST:
+        current = busiest_trading_system(spark, folder, blacklist)
     return route_plan.best_routes(export_systems(spark, folder), export_listings(spark, folder),
                                   max_jump, current, radius, blacklist)
 

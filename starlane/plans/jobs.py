@@ -71,6 +71,13 @@ def best_routes_from_feeds(star_systems: DataFrame, stations: DataFrame, commodi
                                   route_plan.DEFAULT_SEARCH_RADIUS, blacklist)
 
 
+def _write_routes(ranked: DataFrame, path: str) -> DataFrame:
+    """Publish ranked routes as nested trade records, one JSON line each in rank order; read back flat."""
+    records = route_plan.route_records(ranked)
+    sinks.sink_routes_json(records, path)
+    return route_plan.routes_from_records(ranked.sparkSession.read.schema(records.schema).json(path))
+
+
 def routes_from_feeds_job(spark: SparkSession, systems_json: str, stations_json: str,
                           commodities_json: str, routes_out: str,
                           max_jump: float = route_plan.DEFAULT_MAX_JUMP,
@@ -82,8 +89,7 @@ def routes_from_feeds_job(spark: SparkSession, systems_json: str, stations_json:
     commodities = feed_files.scan_commodities_json(spark, commodities_json, whole_file)
     check_feed_references(star_systems, stations, commodities)
     ranked = best_routes_from_feeds(star_systems, stations, commodities, max_jump, blacklist)
-    sinks.sink_routes_json(ranked, routes_out)
-    return spark.read.schema(ranked.schema).json(routes_out)
+    return _write_routes(ranked, routes_out)
 
 
 @dataclass
@@ -117,9 +123,8 @@ def route_search_job(spark: SparkSession, system_csv: str, sc_csv: str, routes_o
     sinks.write_quarantine(bad_market, f"{quarantine_out.rstrip('/')}/market_rows")
     ranked = route_plan.best_routes(systems, listings, max_jump, current_system, search_radius,
                                     blacklist)
-    sinks.sink_routes_json(ranked, routes_out)
     return RouteSearchOutput(
-        spark.read.schema(ranked.schema).json(routes_out),
+        _write_routes(ranked, routes_out),
         spark.read.parquet(f"{quarantine_out.rstrip('/')}/system_rows"),
         spark.read.parquet(f"{quarantine_out.rstrip('/')}/market_rows"),
     )

@@ -45,6 +45,7 @@ class SearchScope:
     systems: DataFrame   # distinct system copies with listings, inside the radius
     listings: DataFrame  # latest listings of those systems
     pairs: DataFrame     # system pairs within one jump
+    latest: DataFrame    # latest listings of all systems
 
 
 def search_scope(systems: DataFrame, listings: DataFrame, max_jump: float = DEFAULT_MAX_JUMP,
@@ -65,12 +66,17 @@ def search_scope(systems: DataFrame, listings: DataFrame, max_jump: float = DEFA
     trading = systems_with_listings(kept, listings)
     scoped = listings_in_scope(latest, trading)
     pairs = system_pairs_within_jump(trading, max_jump)
-    return SearchScope(trading, scoped, pairs)
+    return SearchScope(trading, scoped, pairs, latest)
 
 
 def routes_of_scope(scope: SearchScope) -> DataFrame:
-    """Unranked best route per system pair of a scope."""
-    return best_route_per_system_pair(round_trips(scope.pairs, scope.listings)).select(*ROUTE_COLUMNS)
+    """Unranked best route per system pair of a scope.
+
+    The pairs already limit the listings to systems in scope, so the joins
+    start from all latest listings; a semi-join before them would keep Spark
+    from splitting a hub system's listings.
+    """
+    return best_route_per_system_pair(round_trips(scope.pairs, scope.latest)).select(*ROUTE_COLUMNS)
 
 
 def unranked_routes(systems: DataFrame, listings: DataFrame, max_jump: float = DEFAULT_MAX_JUMP,
@@ -117,3 +123,14 @@ def route_records(ranked: DataFrame) -> DataFrame:
         F.array(end("a"), end("b")).alias("Trade"),
         F.col("profit").alias("Profit"),
     )
+
+
+def routes_from_records(records: DataFrame) -> DataFrame:
+    """The ranked routes behind nested trade records, one flat row each."""
+    def end(side: str, at: int):
+        stop = F.col("Trade")[at]
+        return [stop["System"].alias(f"system_{side}"), stop["Station"].alias(f"station_{side}"),
+                stop["Trade"]["Commodity"].alias(f"commodity_{side}"),
+                stop["Trade"]["BuyPrice"].alias(f"buy_price_{side}"), stop["Trade"]["Profit"].alias(f"profit_{side}")]
+    return records.select("rank", *end("a", 0), *end("b", 1), F.col("Distance").alias("distance"),
+                          F.col("Profit").alias("profit")).select("rank", *ROUTE_COLUMNS)
