@@ -1,111 +1,217 @@
-"""Text quality as perplexity under a Kneser-Ney n-gram model of trusted text.
+"""Text quality under Kneser-Ney n-gram models of trusted and of toxic text.
 
-The model reads characters in 32 classes (letters a to z, capitals, other
-letters, digits, spaces, line ends and sentence marks, everything else), four
-at a time. Its table then has 32^4 entries however large the corpus is, so
-counts are summed by n-gram across the cluster, and scoring looks them up
-where the documents are instead of shuffling every n-gram of every text.
+The models read four characters at a time, so they also judge words they have
+never seen. Their tables grow with the labelled text and stay distributed:
+documents are stored in chunks of many texts, each chunk asks for the n-grams
+it holds once, and a join with the tables answers. What is shuffled are thus
+the different n-grams of each chunk instead of one row for every word.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.session import materialize
 
-CLASSES, ORDER = 32, 4
-_OTHER_LETTER = 27
-_ASCII = np.array([
-    ord(c) - 97 if "a" <= c <= "z" else 26 if "A" <= c <= "Z" else 28 if c.isdigit()
-    else 29 if c == " " else 30 if c in "\n.,;:?!'" else 31 for c in map(chr, range(128))], np.int64)
+ORDER, BITS = 4, 15
+SYMBOLS = (1 << BITS) - 3  # characters that far apart share a symbol; symbols start at 2
+CHUNK = 32_000_000  # characters
+LEARNED = ("trusted", "toxic")
+CHUNKS_SCHEMA = "chunk string, texts binary, ngrams binary, trusted binary, toxic binary"
+SCORES_SCHEMA = "doc_id bigint, lang string, held_out boolean, perplexity double, toxicity double"
+
+
+def suffix(ngrams: np.ndarray, length: int) -> np.ndarray:
+    return ngrams & ((1 << BITS * length) - 1)
 
 
 def ngram_ids(text: str) -> np.ndarray:
-    """The text's n-grams as numbers; it is read as if a line end stood before it."""
+    """The n-gram that ends at each character; the text is read as if line ends stood before it."""
     points = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), "<u4")
-    symbol = np.where(points < 128, _ASCII[np.minimum(points, 127)], _OTHER_LETTER)
+    symbols = points.astype(np.int64) % SYMBOLS + 2
     ids = np.zeros(len(text), np.int64)
     for i in range(ORDER):
-        ids = ids * CLASSES + symbol[i:len(symbol) - ORDER + 1 + i]
+        ids = ids << BITS | symbols[i:len(text) + i]
     return ids
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of each n-gram's last symbol after the others.
-
-    Interpolated modified Kneser-Ney: three discounts for each order, from its
-    numbers of n-grams seen once to four times, and lower orders that count
-    the different symbols in front of an n-gram instead of its occurrences.
+def _pack(batches: list[pa.RecordBatch]) -> dict:
+    """One chunk: its compressed rows, its different n-grams, and how often each stands in labelled text."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    found, times = [np.zeros(0, np.int64)], {name: [np.zeros(0, np.int64)] for name in LEARNED}
+    for batch in table.to_batches(max_chunksize=1000):
+        rows = batch.to_pydict()
+        for learn in (None, *LEARNED):
+            ids = [ngram_ids(t) for t, kind in zip(rows["text"], rows["learn"]) if t and kind == learn]
+            if ids:
+                ngrams, n = np.unique(np.concatenate(ids), return_counts=True)
+                found.append(ngrams)
+                for name in LEARNED:
+                    times[name].append(n if name == learn else np.zeros_like(n))
+    ngrams, place = np.unique(np.concatenate(found), return_inverse=True)
+    counts = {name: np.bincount(place, np.concatenate(n), len(ngrams)).astype(np.int64).tobytes() for name, n in times.items()}
+    return {"chunk": uuid.uuid4().hex, "texts": sink.getvalue().to_pybytes(), "ngrams": ngrams.tobytes(), **counts}
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("chunk", pa.string()), *((c, pa.binary()) for c in ("texts", "ngrams", *LEARNED))])
+    held, size = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            held.append(batch.slice(at, 1000))
+            size += sum(map(len, filter(None, held[-1]["text"].to_pylist())))
+            if size >= CHUNK:
+                yield pa.RecordBatch.from_pylist([_pack(held)], schema)
+                held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist([_pack(held)], schema)
+
+
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, row in batch.iterrows():
+            ngrams = np.frombuffer(row["ngrams"], np.int64)
+            for name in LEARNED:
+                n = np.frombuffer(row[name], np.int64)
+                yield pd.DataFrame({"model": name, "ngram": ngrams[n > 0], "n": n[n > 0]})
+
+
+def _requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for chunk, stored in zip(batch["chunk"], batch["ngrams"]):
+            ngrams = np.frombuffer(stored, np.int64)
+            parts = [np.unique(suffix(ngrams, n)) for n in range(1, ORDER + 1)]
+            yield pd.DataFrame({"chunk": chunk, "ngram": np.unique(np.concatenate([*parts, *(p >> BITS for p in parts)]))})
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """(model, ngram, own, left) from (model, ngram, n), for n-grams of every length.
+
+    Interpolated modified Kneser-Ney: the chance of an n-gram's last symbol is
+    its ``own`` share plus what its context has ``left`` times the chance by
+    the n-gram one shorter. Three discounts for each length come from the
+    numbers of n-grams seen once to four times; shorter n-grams count the
+    different symbols in front of them instead of their occurrences.
+    """
+    level = counts.select("model", F.lit(ORDER).alias("length"), "ngram", "n")
+    levels = level
+    for length in range(ORDER - 1, 0, -1):
+        level = (level.groupBy("model", F.lit(length).alias("length"),
+                               F.col("ngram").bitwiseAND(F.lit((1 << BITS * length) - 1)).alias("ngram"))
+                 .agg(F.count("*").alias("n")))
+        levels = levels.unionByName(level)
+    levels = materialize(levels, "ngram-counts")
+    seen = levels.groupBy("model", "length").agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)))
+    once = F.coalesce(F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2")), F.lit(0.5))
+
+    def discount(i: int) -> F.Column:
+        cut = i - (i + 1) * once * F.try_divide(F.col(f"n{i + 1}"), F.col(f"n{i}"))
+        return F.least(F.greatest(F.coalesce(cut, F.lit(i * 0.5)), F.lit(0.05)), F.lit(i - 0.05)).alias(f"cut{i}")
+
+    cut = F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3"))
+    # One row for each model and length.
+    cuts = F.broadcast(seen.select("model", "length", *map(discount, (1, 2, 3))))
+    known = (levels.join(cuts, ["model", "length"])
+             .select("model", "ngram", F.shiftright("ngram", BITS).alias("context"), "n", cut.alias("cut")))
+    contexts = known.groupBy("model", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("all_cut"))
+    own = known.join(contexts, ["model", "context"]).select(
+        "model", "ngram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), F.lit(None).cast("double").alias("left"))
+    left = contexts.select("model", F.col("context").alias("ngram"), F.lit(None).cast("double").alias("own"),
+                           (F.col("all_cut") / F.col("total")).alias("left"))
+    return (own.unionByName(left).groupBy("model", "ngram")
+            .agg(F.coalesce(F.max("own"), F.lit(0.0)).alias("own"), F.coalesce(F.max("left"), F.lit(1.0)).alias("left")))
+
+
+def log_chances(ngrams: np.ndarray, known: np.ndarray, own: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Log-probability of each n-gram's last symbol; ``known`` is sorted and holds what the model knows."""
+    known, own, left = np.append(known, np.iinfo(np.int64).max), np.append(own, 0.0), np.append(left, 1.0)
+    chance = np.full(len(ngrams), 1.0 / SYMBOLS)
+    for length in range(1, ORDER + 1):
+        part = suffix(ngrams, length)
+        at, before = np.searchsorted(known, part), np.searchsorted(known, part >> BITS)
+        chance = (np.where(known[at] == part, own[at], 0.0)
+                  + np.where(known[before] == part >> BITS, left[before], 1.0) * chance)
+    return np.log(chance)
+
+
+def _scores(chunks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """Perplexity and toxicity of each text of one chunk."""
+    answers = answers.sort_values("ngram")
+    rows = []
+    for _, chunk in chunks.iterrows():
+        ngrams = np.frombuffer(chunk["ngrams"], np.int64)
+        trusted, toxic = (log_chances(ngrams, *(answers.loc[answers["model"] == name, c].to_numpy() for c in ("ngram", "own", "left")))
+                          for name in LEARNED)
+        for batch in pa.ipc.open_stream(chunk["texts"]).read_all().to_batches(max_chunksize=1000):
+            for row in batch.to_pylist():
+                perplexity = toxicity = None
+                if row["text"]:
+                    ids = ngram_ids(row["text"])
+                    at = np.searchsorted(ngrams, ids)
+                    perplexity = float(np.exp(-trusted[at].mean()))
+                    last = suffix(ids, 1) - 2
+                    starts = np.flatnonzero(np.append(True, (last[:-1] == 32) | (last[:-1] == 10)))
+                    toxicity = float(np.add.reduceat(toxic[at] - trusted[at], starts).max())
+                rows.append((row["doc_id"], row["lang"], row["held_out"], perplexity, toxicity))
+    return pd.DataFrame(rows, columns=["doc_id", "lang", "held_out", "perplexity", "toxicity"]).astype(
+        {"doc_id": "Int64", "held_out": "boolean", "perplexity": "float64", "toxicity": "float64"})
+
+
+def score_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, lang, held_out, perplexity, toxicity) for each document.
+
+    ``toxicity`` is the largest log-odds, over the text's words, of the toxic
+    model against the trusted one. A fifth of the trusted documents, chosen by
+    id, is ``held_out``: the models do not learn from them.
     """
-    orders = [counts.reshape((CLASSES,) * ORDER)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(0))
-    lower = np.full(CLASSES, 1.0 / CLASSES)
-    for seen in reversed(orders):
-        n1, n2, n3, n4 = ((seen == i).sum() for i in (1, 2, 3, 4))
-        once = n1 / (n1 + 2 * n2) if n1 else 0.5
-        discounts = [0.0, *(np.clip(i - (i + 1) * once * more / few if few else i * 0.5, 0.05, i - 0.05)
-                            for i, few, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
-        cut = np.array(discounts)[np.minimum(seen, 3)]
-        total = seen.sum(-1, keepdims=True)
-        known = total > 0
-        own = np.where(known, (seen - cut) / np.maximum(total, 1), 0.0)
-        left = np.where(known, cut.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        lower = own + left * lower
-    return np.log(lower).ravel().astype(np.float32)
-
-
-def count_ngrams(texts: DataFrame) -> np.ndarray:
-    """Counts of all n-grams over all ``text``; each task sends one sum for each n-gram it met."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES ** ORDER, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, ngram_ids(text), 1)
-        ids = np.flatnonzero(total)
-        yield pd.DataFrame({"ngram": ids, "n": total[ids]})
-
-    found = (texts.where(F.col("text").isNotNull()).select("text").mapInPandas(counted, "ngram bigint, n bigint")
-             .groupBy("ngram").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(CLASSES ** ORDER, np.int64)
-    counts[found["ngram"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts
-
-
-def score_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.99) -> DataFrame:
-    """Per document: its perplexity, its language's limit, and whether it is kept.
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
+    kinds = (labels.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.max(toxic).alias("_toxic"), F.max(F.col("quality") == 1).alias("_good")))
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    trusted = F.coalesce(F.col("_good") & ~F.col("_toxic"), F.lit(False))
+    marked = (documents.select("doc_id", "lang", "text").join(kinds, F.col("doc_id") == F.col("_id"), "left")
+              .select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "text",
+                      F.coalesce(trusted & fold, F.lit(False)).alias("held_out"),
+                      F.when(F.col("_toxic"), "toxic").when(trusted & ~fold, "trusted").alias("learn")))
+    chunks = materialize(marked.mapInArrow(_chunks, CHUNKS_SCHEMA), "text-chunks")
+    counts = (chunks.select("ngrams", *LEARNED).mapInPandas(_counts, "model string, ngram bigint, n bigint")
+              .groupBy("model", "ngram").agg(F.sum("n").alias("n")))
+    asked = chunks.select("chunk", "ngrams").mapInPandas(_requests, "chunk string, ngram bigint")
+    answers = asked.join(kneser_ney(counts), "ngram")
+    return (chunks.select("chunk", "texts", "ngrams").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+            .applyInPandas(_scores, SCORES_SCHEMA))
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.99, odds: float = 4.0) -> DataFrame:
+    """Per document: its perplexity and toxicity, the limits on them, and whether it is kept.
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` says with
-    ``quality`` and ``toxic`` which documents are trusted. A language's limit
-    is the ``quantile`` of its trusted documents' perplexities; a language
-    without any (or a null one) takes the limit over all trusted documents.
-    Null and empty texts have no perplexity and are not kept. Without trusted
-    text there is no limit and every other document is kept.
+    ``quality`` and ``toxic`` which documents are trusted or toxic. Limits are
+    the ``quantile`` of the held-out trusted documents' scores: for perplexity
+    by language, where a language without any (or a null one) takes that over
+    all languages; for toxicity over all languages and at least ``odds``. Null
+    and empty texts have no scores and are not kept. Without trusted text
+    there are no limits and every other document is kept.
     """
-    trusted = (labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-               .select(F.col("doc_id").alias("_trusted")).distinct())
-    model = kneser_ney(count_ngrams(documents.select("doc_id", "text").join(
-        trusted, F.col("doc_id") == F.col("_trusted"), "left_semi")))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def perplexity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([float(np.exp(-shared.value[ngram_ids(t)].mean(dtype=np.float64))) if t else None for t in texts], dtype="float64")
-
-    scored = materialize(documents.select("doc_id", "lang", perplexity("text").alias("perplexity")), "perplexities")
-    good = scored.join(trusted, F.col("doc_id") == F.col("_trusted"), "left_semi")
+    scored = materialize(score_texts(documents, labels), "text-scores")
+    good = scored.where("held_out AND perplexity IS NOT NULL")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
-    overall = good.agg(limit).first()[0]
-    limits = good.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("_limit"))
-    return (scored.join(limits, F.col("lang") == F.col("_lang"), "left")
+    overall, toxicity = good.agg(limit, F.percentile_approx("toxicity", quantile, 10_000)).first()
+    by_language = good.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("_limit"))
+    within = (F.col("perplexity") <= F.col("limit")) & (F.col("toxicity") <= F.col("toxicity_limit"))
+    return (scored.join(by_language, F.col("lang") == F.col("_lang"), "left")
             .withColumn("limit", F.coalesce("_limit", F.lit(overall).cast("double")))
-            .select("doc_id", "lang", "perplexity", "limit",
-                    F.when(F.col("perplexity").isNull(), False).otherwise(
-                        F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))).alias("kept")))
+            .withColumn("toxicity_limit", F.lit(None if toxicity is None else max(toxicity, odds)).cast("double"))
+            .select("doc_id", "lang", "perplexity", "limit", "toxicity", "toxicity_limit",
+                    (F.col("perplexity").isNotNull() & F.coalesce(within, F.lit(True))).alias("kept")))

@@ -151,11 +151,26 @@ def test_language_of_held_out_and_switching_text():
     assert scores[0] > 0.95 and scores[2:4] == [0.0, 0.0] and 0.65 < scores[4] < 0.85
 
 
-def test_kneser_ney_is_a_distribution():
-    counts = np.bincount(quality_model.ngram_ids("the cat sat on the mat. " * 20 + "A dog ran 12 miles, é!"),
-                         minlength=quality_model.CLASSES ** quality_model.ORDER)
-    chances = np.exp(quality_model.kneser_ney(counts).astype(float)).reshape(-1, quality_model.CLASSES)
-    assert np.allclose(chances.sum(1), 1, atol=1e-4) and (chances > 0).all()
+def test_kneser_ney_is_a_distribution(spark):
+    text = "the cat sat on the mat. " * 20 + "A dog ran 12 miles, é!"
+    ngrams, n = np.unique(quality_model.ngram_ids(text), return_counts=True)
+    rows = spark.createDataFrame([("trusted", int(g), int(c)) for g, c in zip(ngrams, n)], "model string, ngram bigint, n bigint")
+    model = quality_model.kneser_ney(rows).toPandas().sort_values("ngram")
+    symbols = np.arange(quality_model.SYMBOLS) + 2
+    for context in {int(ngrams[0]) >> quality_model.BITS, int(ngrams[-1]) >> quality_model.BITS, quality_model.ngram_ids("zzzz")[-1] >> 15}:
+        chances = np.exp(quality_model.log_chances(context << quality_model.BITS | symbols, *(model[c].to_numpy() for c in ("ngram", "own", "left"))))
+        assert math.isclose(chances.sum(), 1, rel_tol=1e-6) and (chances > 0).all()
+
+
+def test_quality_rejects_unlike_and_toxic_text(spark):
+    # Made-up words; "zarquon" stands for an insult.
+    rng, words = random.Random(8), ["tha", "ing", "er", "the", "of", "and", "route"]
+    clean = [" ".join(rng.choices(words, k=60)) for _ in range(300)]
+    texts = [t + " zarquon " + t if i % 10 == 3 else t for i, t in enumerate(clean)] + ["#$%^ QQ!! " * 30, None, ""]
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 3)) for i in range(200)] + [(5, 1, 0), (None, 1, 1)], "doc_id bigint, quality int, toxic int")
+    kept = {r["doc_id"]: r["kept"] for r in quality_model.score_quality(documents(spark, texts), labels).collect()}
+    assert len(kept) == len(texts) and not any(kept[i] for i in (*range(3, 300, 10), 300, 301, 302))
+    assert sum(kept[i] for i in range(300) if i % 10 != 3) >= 0.95 * 270
 
 
 def test_search_equals_scoring_every_document(spark):
