@@ -3,8 +3,9 @@
 The models read four characters at a time, so they also judge words they have
 never seen. Their tables grow with the labelled text and stay distributed:
 documents are stored in chunks of many texts, each chunk asks for the n-grams
-it holds once, and a join with the tables answers. What is shuffled are thus
-the different n-grams of each chunk instead of one row for every word.
+it holds once, and a join with the tables answers. The chunks lie in a table
+bucketed by chunk, so labels and answers travel to the texts, and no text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlane.session import materialize
+from starlane.session import materialize, new_id, scratch_folder
 
 ORDER, BITS = 4, 15
 SYMBOLS = (1 << BITS) - 3  # characters that far apart share a symbol; symbols start at 2
 CHUNK = 32_000_000  # characters
 LEARNED = ("trusted", "toxic")
-CHUNKS_SCHEMA = "chunk string, texts binary, ngrams binary, trusted binary, toxic binary"
-SCORES_SCHEMA = "doc_id bigint, lang string, held_out boolean, perplexity double, toxicity double"
+CHUNKS_SCHEMA = "chunk string, doc_ids array<bigint>, texts binary, ngrams binary"
+COUNTS_SCHEMA = "model string, ngram bigint, n bigint"
+SCORES_SCHEMA = "doc_id bigint, lang string, perplexity double, toxicity double"
 
 
 def suffix(ngrams: np.ndarray, length: int) -> np.ndarray:
@@ -43,29 +45,21 @@ def ngram_ids(text: str) -> np.ndarray:
 
 
 def _pack(batches: list[pa.RecordBatch]) -> dict:
-    """One chunk: its compressed rows, its different n-grams, and how often each stands in labelled text."""
+    """One chunk: the ids and compressed rows of its documents, and its different n-grams."""
     table = pa.Table.from_batches(batches).combine_chunks()
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
-    found, times = [np.zeros(0, np.int64)], {name: [np.zeros(0, np.int64)] for name in LEARNED}
+    found = [np.zeros(0, np.int64)]
     for batch in table.to_batches(max_chunksize=1000):
-        rows = batch.to_pydict()
-        for learn in (None, *LEARNED):
-            ids = [ngram_ids(t) for t, kind in zip(rows["text"], rows["learn"]) if t and kind == learn]
-            if ids:
-                ngrams, n = np.unique(np.concatenate(ids), return_counts=True)
-                found.append(ngrams)
-                for name in LEARNED:
-                    times[name].append(n if name == learn else np.zeros_like(n))
-    ngrams, place = np.unique(np.concatenate(found), return_inverse=True)
-    counts = {name: np.bincount(place, np.concatenate(n), len(ngrams)).astype(np.int64).tobytes() for name, n in times.items()}
-    return {"chunk": uuid.uuid4().hex, "texts": sink.getvalue().to_pybytes(), "ngrams": ngrams.tobytes(), **counts}
+        found.append(np.unique(np.concatenate([ngram_ids(t or "") for t in batch["text"].to_pylist()])))
+    return {"chunk": uuid.uuid4().hex, "doc_ids": table["doc_id"].to_pylist(), "texts": sink.getvalue().to_pybytes(),
+            "ngrams": np.unique(np.concatenate(found)).tobytes()}
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("chunk", pa.string()), *((c, pa.binary()) for c in ("texts", "ngrams", *LEARNED))])
+    schema = pa.schema([("chunk", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("texts", pa.binary()), ("ngrams", pa.binary())])
     held, size = [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
@@ -78,13 +72,24 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([_pack(held)], schema)
 
 
-def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for _, row in batch.iterrows():
-            ngrams = np.frombuffer(row["ngrams"], np.int64)
+def _documents(texts: bytes) -> Iterator[list[dict]]:
+    """A chunk's documents, some at a time."""
+    for batch in pa.ipc.open_stream(texts).read_all().to_batches(max_chunksize=1000):
+        yield batch.to_pylist()
+
+
+def _counts(chunks: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
+    """How often each n-gram stands in one chunk's documents, for each model that learns from them."""
+    learn, parts = dict(zip(labels["doc_id"], labels["model"])), []
+    for texts in chunks["texts"] if learn else ():
+        for rows in _documents(texts):
             for name in LEARNED:
-                n = np.frombuffer(row[name], np.int64)
-                yield pd.DataFrame({"model": name, "ngram": ngrams[n > 0], "n": n[n > 0]})
+                ids = [ngram_ids(r["text"]) for r in rows if r["text"] and learn.get(r["doc_id"]) == name]
+                if ids:
+                    ngrams, n = np.unique(np.concatenate(ids), return_counts=True)
+                    parts.append(pd.DataFrame({"model": name, "ngram": ngrams, "n": n}))
+    parts.append(pd.DataFrame({"model": pd.Series(dtype=str), "ngram": pd.Series(dtype="int64"), "n": pd.Series(dtype="int64")}))
+    return pd.concat(parts).groupby(["model", "ngram"], as_index=False)["n"].sum()
 
 
 def _requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,8 +158,8 @@ def _scores(chunks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         ngrams = np.frombuffer(chunk["ngrams"], np.int64)
         trusted, toxic = (log_chances(ngrams, *(answers.loc[answers["model"] == name, c].to_numpy() for c in ("ngram", "own", "left")))
                           for name in LEARNED)
-        for batch in pa.ipc.open_stream(chunk["texts"]).read_all().to_batches(max_chunksize=1000):
-            for row in batch.to_pylist():
+        for batch in _documents(chunk["texts"]):
+            for row in batch:
                 perplexity = toxicity = None
                 if row["text"]:
                     ids = ngram_ids(row["text"])
@@ -163,34 +168,45 @@ def _scores(chunks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
                     last = suffix(ids, 1) - 2
                     starts = np.flatnonzero(np.append(True, (last[:-1] == 32) | (last[:-1] == 10)))
                     toxicity = float(np.add.reduceat(toxic[at] - trusted[at], starts).max())
-                rows.append((row["doc_id"], row["lang"], row["held_out"], perplexity, toxicity))
-    return pd.DataFrame(rows, columns=["doc_id", "lang", "held_out", "perplexity", "toxicity"]).astype(
-        {"doc_id": "Int64", "held_out": "boolean", "perplexity": "float64", "toxicity": "float64"})
+                rows.append((row["doc_id"], row["lang"], perplexity, toxicity))
+    return pd.DataFrame(rows, columns=["doc_id", "lang", "perplexity", "toxicity"]).astype(
+        {"doc_id": "Int64", "perplexity": "float64", "toxicity": "float64"})
+
+
+def split_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, model): the model that learns from each document, or ``held_out``.
+
+    Toxic documents, whatever their quality, teach the toxic model; good ones
+    the trusted model, except for a fifth of them, chosen by id.
+    """
+    toxic, good = (F.max(F.coalesce(F.col(c) == 1, F.lit(False))) for c in ("toxic", "quality"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return (labels.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
+            .agg(toxic.alias("toxic"), good.alias("good")).where("toxic OR good")
+            .select("doc_id", F.when(F.col("toxic"), "toxic").when(held_out, "held_out").otherwise("trusted").alias("model")))
 
 
-def score_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, lang, held_out, perplexity, toxicity) for each document.
+def score_texts(documents: DataFrame, learn: DataFrame) -> DataFrame:
+    """(doc_id, lang, perplexity, toxicity) for each document, stored.
 
-    ``toxicity`` is the largest log-odds, over the text's words, of the toxic
-    model against the trusted one. A fifth of the trusted documents, chosen by
-    id, is ``held_out``: the models do not learn from them.
+    ``learn`` is what ``split_labels`` returns. ``toxicity`` is the largest
+    log-odds, over the text's words, of the toxic model against the trusted one.
     """
-    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    kinds = (labels.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.max(toxic).alias("_toxic"), F.max(F.col("quality") == 1).alias("_good")))
-    fold = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    trusted = F.coalesce(F.col("_good") & ~F.col("_toxic"), F.lit(False))
-    marked = (documents.select("doc_id", "lang", "text").join(kinds, F.col("doc_id") == F.col("_id"), "left")
-              .select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "text",
-                      F.coalesce(trusted & fold, F.lit(False)).alias("held_out"),
-                      F.when(F.col("_toxic"), "toxic").when(trusted & ~fold, "trusted").alias("learn")))
-    chunks = materialize(marked.mapInArrow(_chunks, CHUNKS_SCHEMA), "text-chunks")
-    counts = (chunks.select("ngrams", *LEARNED).mapInPandas(_counts, "model string, ngram bigint, n bigint")
-              .groupBy("model", "ngram").agg(F.sum("n").alias("n")))
+    spark, table = documents.sparkSession, f"text_chunks_{new_id()}"
+    (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "text").mapInArrow(_chunks, CHUNKS_SCHEMA)
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk")
+     .option("path", scratch_folder(spark, "text-chunks")).saveAsTable(table))
+    chunks = spark.table(table)
+    labelled = (chunks.select(F.col("chunk").alias("home"), F.explode("doc_ids").alias("doc_id")).distinct()
+                .join(learn.where(F.col("model").isin(*LEARNED)), "doc_id"))
+    counts = (chunks.select("chunk", "texts").groupBy("chunk").cogroup(labelled.groupBy("home"))
+              .applyInPandas(_counts, COUNTS_SCHEMA).groupBy("model", "ngram").agg(F.sum("n").alias("n")))
     asked = chunks.select("chunk", "ngrams").mapInPandas(_requests, "chunk string, ngram bigint")
     answers = asked.join(kneser_ney(counts), "ngram")
-    return (chunks.select("chunk", "texts", "ngrams").groupBy("chunk").cogroup(answers.groupBy("chunk"))
-            .applyInPandas(_scores, SCORES_SCHEMA))
+    scores = materialize(chunks.select("chunk", "texts", "ngrams").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+                         .applyInPandas(_scores, SCORES_SCHEMA), "text-scores")
+    spark.sql(f"DROP TABLE {table}")
+    return scores
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.99, odds: float = 4.0) -> DataFrame:
@@ -204,8 +220,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.9
     and empty texts have no scores and are not kept. Without trusted text
     there are no limits and every other document is kept.
     """
-    scored = materialize(score_texts(documents, labels), "text-scores")
-    good = scored.where("held_out AND perplexity IS NOT NULL")
+    learn = split_labels(labels)
+    scored = score_texts(documents, learn)
+    good = scored.where("perplexity IS NOT NULL").join(learn.where("model = 'held_out'"), "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
     overall, toxicity = good.agg(limit, F.percentile_approx("toxicity", quantile, 10_000)).first()
     by_language = good.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("_limit"))
