@@ -109,14 +109,15 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     numbers of n-grams seen once to four times; shorter n-grams count the
     different symbols in front of them instead of their occurrences.
     """
-    level = counts.select("model", F.lit(ORDER).alias("length"), "ngram", "n")
+    # Stored, as every shorter length starts from these counts.
+    level = materialize(counts.select("model", F.lit(ORDER).alias("length"), "ngram", "n"), "ngram-counts")
     levels = level
     for length in range(ORDER - 1, 0, -1):
         level = (level.groupBy("model", F.lit(length).alias("length"),
                                F.col("ngram").bitwiseAND(F.lit((1 << BITS * length) - 1)).alias("ngram"))
                  .agg(F.count("*").alias("n")))
         levels = levels.unionByName(level)
-    levels = materialize(levels, "ngram-counts")
+    levels = materialize(levels, "ngram-levels")
     seen = levels.groupBy("model", "length").agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)))
     once = F.coalesce(F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2")), F.lit(0.5))
 
