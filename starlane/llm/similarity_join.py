@@ -6,6 +6,12 @@ there are parts, so at least one part is equal on both sides; the checksum of
 each part is a signature, and only sets that share one are compared. Passages
 that many documents share do not fill a whole part, so they cause no work.
 
+The lower the threshold, the smaller the parts, until shared passages do fill
+them. Then it is better to sign a set by its rarest n-grams: of two similar
+sets ordered alike, the first few n-grams are never all different. Sets that
+share one are compared only if their outlines, short bit patterns that differ
+in no more places than the sets do, are close enough.
+
 Comparing: the sets behind a signature are stored in a prefix tree in one
 order of n-grams. A walk down the tree counts the overlap of every set with a
 node once for all sets below it, and leaves a subtree when the n-grams that
@@ -21,13 +27,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlane.operators.graph import component_labels
 from starlane.session import materialize
 
 SHINGLED_SCHEMA = "doc_id bigint, text_key bigint, n_shingles bigint, set_key bigint, signatures array<bigint>"
+RARE_SCHEMA = "doc_id bigint, text_key bigint, n_shingles bigint, set_key bigint, signatures array<bigint>, outline binary"
+OUTLINE_WORDS = 16  # 64-bit words of an outline
+COUNTERS = 1 << 20  # n-grams whose hashes have the same remainder are counted together
 SETS_SCHEMA = "set_key bigint, node bigint, shingles binary"
 
 
@@ -108,6 +117,66 @@ def signatures(shingles: np.ndarray, threshold: Threshold) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
+def ngram_levels(documents: DataFrame, width: int, counters: int = COUNTERS) -> np.ndarray:
+    """How common the n-grams of each of ``counters`` hash remainders are over all texts, as ranks.
+
+    The table has the same size for any corpus. It only orders the n-grams:
+    a rare one that shares its counter with a common one costs time, not links.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(counters, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, counter_of(shingle_hashes(text, width), counters), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": used.astype("int32"), "n": counts[used]})
+
+    found = (documents.select("text").where(F.col("text").isNotNull()).mapInPandas(counted, "counter int, n bigint")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(counters, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return np.unique(counts, return_inverse=True)[1].astype(np.uint32)
+
+
+def counter_of(shingles: np.ndarray, counters: int) -> np.ndarray:
+    return (shingles % np.uint64(counters)).astype(np.int64)
+
+
+def rarest(shingles: np.ndarray, levels: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """The first n-grams from rare to common: so many that a similar set cannot lack them all."""
+    needed = len(shingles) + (-threshold.percent * len(shingles)) // 100 + 1
+    return shingles[np.argsort(levels[counter_of(shingles, len(levels))], kind="stable")[:needed]].view(np.int64)
+
+
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Bits that each n-gram flips one of, so that one n-gram more or less changes one bit."""
+    place = (_mixed(shingles) >> np.uint64(20)) % np.uint64(64 * OUTLINE_WORDS)
+    flips = np.bincount(place.astype(np.int64), minlength=64 * OUTLINE_WORDS)
+    return np.packbits((flips % 2).astype(np.uint8)).view(np.uint64)
+
+
+def close_outlines(sets: np.ndarray, threshold: Threshold) -> list[np.ndarray]:
+    """(key, key) pairs that connect all sets whose outlines allow a link.
+
+    Rows of ``sets`` are key, size and outline. A set that is connected is
+    not compared again, so a group of near copies takes few comparisons.
+    """
+    sizes, left, pairs = sets[:, 1].astype(np.int64), np.arange(len(sets)), []
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            apart = np.bitwise_count(sets[left, 2:] ^ sets[at, 2:]).sum(1, dtype=np.int64)
+            together = sizes[left] + sizes[at]
+            near = threshold.similar((together - apart) // 2, together)
+            found = left[near]
+            pairs.append(np.stack([np.full(len(found), sets[at, 0]), sets[found, 0]], 1))
+            reached += found.tolist()
+            left = left[~near]
+    return pairs
+
+
 def linked_sets(sets: list[np.ndarray], threshold: Threshold) -> np.ndarray:
     """For each of the distinct ``sets``, the first one that links lead to.
 
@@ -167,6 +236,11 @@ def linked_sets(sets: list[np.ndarray], threshold: Threshold) -> np.ndarray:
     return np.array([find(i) for i in range(len(sets))])
 
 
+def set_keys(sets: list[np.ndarray]) -> pd.array:
+    """A 64-bit key of each set; null for an empty one."""
+    return pd.array([int(_mixed(s + np.uint64(len(s))).sum().view(np.int64)) if len(s) else None for s in sets], "Int64")
+
+
 def shingled_documents(documents: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """Per row: set size, a 64-bit key of the set (null when empty) and its signatures."""
 
@@ -176,39 +250,91 @@ def shingled_documents(documents: DataFrame, width: int, threshold: Threshold) -
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "text_key": batch["text_key"],
                 "n_shingles": [len(s) for s in sets],
-                "set_key": pd.array([int(_mixed(s + np.uint64(len(s))).sum().view(np.int64)) if len(s) else None
-                                     for s in sets], "Int64"),
+                "set_key": set_keys(sets),
                 "signatures": [signatures(s, threshold) if len(s) else [] for s in sets]})
 
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(shingled, SHINGLED_SCHEMA)
 
 
-def compared_groups(rows: DataFrame, group_size: int) -> DataFrame:
-    """(set_key, cluster, block): the groups in which sets are compared.
+def rare_signed_documents(documents: DataFrame, width: int, threshold: Threshold) -> DataFrame:
+    """As ``shingled_documents``, with the rarest n-grams as signatures and the set's outline."""
+    levels = documents.sparkSession.sparkContext.broadcast(ngram_levels(documents, width))
 
-    Sets that share signatures, directly or through others, are one cluster,
-    so that each set is sent to one place. A cluster of more than
-    ``group_size`` sets is cut into blocks by hash, and every two blocks are
-    compared in a task of their own, so no task holds a large cluster.
+    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_hashes(t if isinstance(t, str) else None, width) for t in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].astype("Int64"), "text_key": batch["text_key"],
+                "n_shingles": [len(s) for s in sets], "set_key": set_keys(sets),
+                "signatures": [rarest(s, levels.value, threshold) if len(s) else [] for s in sets],
+                "outline": [outline(s).tobytes() for s in sets]})
+
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(shingled, RARE_SCHEMA)
+
+
+def block_pairs(key: Column, n: Column, most: int) -> Column:
+    """The blocks in which a member of a group of ``n`` meets all others, ``most`` or so at a time.
+
+    The group is cut into blocks by hash, and every two blocks meet in one of their own.
     """
+    blocks = F.ceil(n / most).cast("int")
+    own = F.pmod(F.xxhash64(key), blocks).cast("int")
+    return F.transform(F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: (blocks == 1) | (b != own)),
+                       lambda b: F.least(b, own) * blocks + F.greatest(b, own))
+
+
+def rare_links(rows: DataFrame, threshold: Threshold, group_size: int = 10_000) -> DataFrame:
+    """(src, dst) set keys that connect all sets with a rare n-gram in common and close outlines."""
+    sets = rows.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull()).dropDuplicates(["set_key"])
+    sets = materialize(sets.select("set_key", "n_shingles", "signatures", "outline"), "distinct-sets")
+    signed = sets.select("set_key", F.explode("signatures").alias("signature"))
+    shared = signed.groupBy("signature").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    met = (signed.join(shared, "signature")
+           .select("set_key", "signature", F.explode(block_pairs(F.col("set_key"), F.col("_n"), group_size)).alias("block"))
+           .join(sets.select("set_key", "n_shingles", "outline"), "set_key")
+           .groupBy("signature", "block").agg(F.collect_list(F.struct("set_key", "n_shingles", "outline")).alias("sets"))
+           .select("sets.set_key", "sets.n_shingles", "sets.outline"))
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [np.zeros((0, 2), np.uint64)]
+            for keys, sizes, outlines in zip(batch["set_key"], batch["n_shingles"], batch["outline"]):
+                bits = np.frombuffer(b"".join(outlines), np.uint64).reshape(-1, OUTLINE_WORDS)
+                pairs += close_outlines(np.column_stack([keys.view(np.uint64), sizes.view(np.uint64), bits]), threshold)
+            found = np.unique(np.concatenate(pairs), axis=0).view(np.int64)
+            yield pd.DataFrame({"src": found[:, 0], "dst": found[:, 1]})
+
+    return met.mapInPandas(links, "src bigint, dst bigint").distinct()
+
+
+def part_links(rows: DataFrame) -> DataFrame:
+    """(src, dst) set keys that connect all sets with the checksum of a part in common."""
     signed = rows.where(F.col("doc_id").isNotNull()).select("set_key", F.explode("signatures").alias("signature"))
     shared = (signed.groupBy("signature").agg(F.min("set_key").alias("dst"), F.max("set_key").alias("_high"))
               .where(F.col("dst") != F.col("_high")).drop("_high"))
-    labels = materialize(component_labels(
-        signed.join(shared, "signature").select(F.col("set_key").alias("src"), "dst")), "compared-clusters")
+    return signed.join(shared, "signature").select(F.col("set_key").alias("src"), "dst")
+
+
+def compared_groups(links: DataFrame, group_size: int) -> DataFrame:
+    """(set_key, cluster, block): the groups in which sets are compared.
+
+    Sets that ``links`` connect, directly or through others, are one cluster,
+    so that each set is sent to one place. A cluster of more than
+    ``group_size`` sets is cut into blocks, and every two blocks are compared
+    in a task of their own, so no task holds a large cluster.
+    """
+    labels = materialize(component_labels(links), "compared-clusters")
     clusters = labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
     sizes = labels.groupBy("component").agg((F.count("*") + 1).alias("_n"))
-    blocks = F.ceil(F.col("_n") / group_size).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    pairs = F.transform(F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: (blocks == 1) | (b != own)),
-                        lambda b: F.least(b, own) * blocks + F.greatest(b, own))
     return clusters.join(sizes, "component").select(
-        F.col("node").alias("set_key"), F.col("component").alias("cluster"), F.explode(pairs).alias("block"))
+        F.col("node").alias("set_key"), F.col("component").alias("cluster"),
+        F.explode(block_pairs(F.col("node"), F.col("_n"), group_size)).alias("block"))
 
 
-def set_links(documents: DataFrame, rows: DataFrame, width: int, threshold: Threshold, group_size: int) -> DataFrame:
+def set_links(documents: DataFrame, rows: DataFrame, candidates: DataFrame, width: int, threshold: Threshold,
+              group_size: int) -> DataFrame:
     """(src, dst) links, enough to connect all sets that links connect; a set goes by its smallest doc_id."""
-    groups = materialize(compared_groups(rows, group_size), "compared-groups")
+    groups = materialize(compared_groups(candidates, group_size), "compared-groups")
     chosen = (rows.where(F.col("doc_id").isNotNull()).groupBy("set_key")
               .agg(F.min(F.struct("doc_id", "text_key")).alias("_first"))
               .join(groups.select("set_key").distinct(), "set_key")
@@ -232,7 +358,8 @@ def set_links(documents: DataFrame, rows: DataFrame, width: int, threshold: Thre
     return found.join(groups, "set_key").groupBy("cluster", "block").applyInPandas(links, "src bigint, dst bigint")
 
 
-def similar_components(documents: DataFrame, width: int = 3, percent: int = 90, group_size: int = 1000) -> DataFrame:
+def similar_components(documents: DataFrame, width: int = 3, percent: int = 90, group_size: int = 1000,
+                       by_rarest: bool = False) -> DataFrame:
     """Per document: the size of its n-gram set and the smallest doc_id that links reach.
 
     Takes ``doc_id`` and ``text``. Documents link when 100 * intersection is
@@ -240,10 +367,15 @@ def similar_components(documents: DataFrame, width: int = 3, percent: int = 90,
     of copies. Null and blank texts have an empty set and link with nothing.
     Rows that share a doc_id count as linked; rows without one get a null
     component and link nothing. An empty table gives no rows.
+
+    ``by_rarest`` finds whom to compare by rare n-grams instead of parts, which
+    is faster below some 85 %. The result is the same.
     """
     threshold = Threshold(percent)
-    rows = materialize(shingled_documents(documents, width, threshold), "shingled-documents")
-    labels = component_labels(set_links(documents, rows, width, threshold, group_size))
+    signed = rare_signed_documents if by_rarest else shingled_documents
+    rows = materialize(signed(documents, width, threshold), "shingled-documents")
+    candidates = rare_links(rows, threshold) if by_rarest else part_links(rows)
+    labels = component_labels(set_links(documents, rows, candidates, width, threshold, group_size))
     nodes = (rows.where(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
              .groupBy("set_key").agg(F.min("doc_id").alias("node")))
     known = materialize(nodes.join(labels, "node", "left").select(
@@ -253,12 +385,13 @@ def similar_components(documents: DataFrame, width: int = 3, percent: int = 90,
                     .alias("component_id")))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one left of each group of near copies: the one with the smallest doc_id.
 
-    Of repeated rows with that id one stays. Rows without an id all stay.
+    Near copies share ``percent`` or more of their ``width``-word n-grams. Of
+    repeated rows with the kept id one stays. Rows without an id all stay.
     """
-    kept = (similar_components(documents).where(F.col("doc_id") == F.col("component_id"))
+    kept = (similar_components(documents, width, percent, by_rarest=True).where(F.col("doc_id") == F.col("component_id"))
             .select(F.col("doc_id").alias("_kept")).distinct())
     with_id = documents.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
     return with_id.unionByName(documents.where(F.col("doc_id").isNull()))

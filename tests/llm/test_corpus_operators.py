@@ -79,6 +79,25 @@ def test_similar_documents_with_odd_rows(spark):
     assert got == {0: (1, 0), 1: (98, 1), 2: (99, 1), 3: (1, 0), 4: (0, 4), 5: (0, 5), 6: (98, 1)}
 
 
+def test_rare_ngrams_find_the_links_that_brute_force_finds(spark):
+    rng = random.Random(11)
+    passage = [rng.randrange(10**6) for _ in range(60)]
+    texts = [None, "", "a b"]
+    for _ in range(12):
+        base = [rng.randrange(10**6) for _ in range(rng.choice([8, 60, 200]))] + passage
+        texts += [" ".join(str(w if rng.random() > .02 * copy else "x") for w in base) for copy in range(4)]
+    sets = [set(similarity_join.shingle_hashes(t, 5).tolist()) for t in texts]
+    component = list(range(len(texts)))
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for _ in texts:
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    rows = documents(spark, texts)
+    got = {r["doc_id"]: r["component_id"] for r in similarity_join.similar_components(rows, 5, 80, by_rarest=True).collect()}
+    assert links and got == dict(enumerate(component))
+    assert sorted(r["doc_id"] for r in similarity_join.keep_one_of_each(rows).collect()) == sorted(set(component))
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Under the MIT License, or the mit-license.", "GNU General Public License", "Licensed under CC BY-NC 4.0.", None, "license"]
     got = [tuple(r)[1:7] for r in sorted(license_scan.scan_licenses(documents(spark, texts)).collect())]
