@@ -157,7 +157,7 @@ def outline(shingles: np.ndarray) -> np.ndarray:
 
 
 def close_outlines(sets: np.ndarray, threshold: Threshold) -> list[np.ndarray]:
-    """(key, key) pairs that connect all sets whose outlines allow a link.
+    """(key, key) pairs that connect all sets whose sizes and outlines allow a link.
 
     Rows of ``sets`` are key, size and outline. A set that is connected is
     not compared again, so a group of near copies takes few comparisons.
@@ -168,6 +168,7 @@ def close_outlines(sets: np.ndarray, threshold: Threshold) -> list[np.ndarray]:
         while reached and len(left):
             at = reached.pop()
             apart = np.bitwise_count(sets[left, 2:] ^ sets[at, 2:]).sum(1, dtype=np.int64)
+            apart = np.maximum(apart, abs(sizes[left] - sizes[at]))
             together = sizes[left] + sizes[at]
             near = threshold.similar((together - apart) // 2, together)
             found = left[near]
