@@ -9,20 +9,19 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.llm.numbering import number_within
 from starlane.session import materialize
 
-PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
 PLAN_SCHEMA = ("plan_length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, "
                "first_sequence bigint, first_offset bigint")
 
@@ -87,7 +86,7 @@ def cut_points(total: int, max_tokens: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, max_tokens: int, end_id: int) -> DataFrame:
-    """One row per piece of each document: its place in the document, length and checksum of ids.
+    """One row per piece of each document: its place in the document, length and token ids.
 
     A null text counts as empty; every document ends with ``end_id``, so each
     has at least one piece.
@@ -95,21 +94,20 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, max_tokens: int, end
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                rows = []
-                for row, ids in enumerate(encoder.encode([t if isinstance(t, str) else "" for t in part["text"]])):
-                    ids = memoryview(ids + end)
-                    for piece, (start, length) in enumerate(cut_points(len(ids) // 4, max_tokens)):
-                        rows.append((row, piece, start, length, zlib.crc32(ids[4 * start:4 * (start + length)])))
-                row, piece, start, length, crc = map(np.array, zip(*rows))
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").array[row], "piece": piece.astype("int32"),
-                                    "start": start, "length": length, "ids_crc32": crc})
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                encoded = [ids + end for ids in encoder.encode([t or "" for t in part["text"].to_pylist()])]
+                row, piece, start, length = map(np.array, zip(*[
+                    (row, piece, *cut) for row, ids in enumerate(encoded)
+                    for piece, cut in enumerate(cut_points(len(ids) // 4, max_tokens))]))
+                ids = pa.ListArray.from_arrays(np.append(0, length.cumsum()).astype("int32"), np.frombuffer(b"".join(encoded), "<i4"))
+                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"].take(pa.array(row)), "piece": piece.astype("int32"),
+                                                  "start": start, "length": length, "ids": ids})
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(pieces, PIECE_SCHEMA)
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(pieces, PIECE_SCHEMA)
 
 
 def plan_best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -152,17 +150,20 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``max_tokens``.
 
     Only the histogram (at most ``max_tokens`` rows) and the plan made from it
-    pass through the driver.
+    pass through the driver. The pieces are stored once; ranks and places are
+    found for their numbers alone.
     """
-    ranked = materialize(number_within(pieces, "length", "_rank"), "ranked-pieces")
+    stored = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    ranked = materialize(number_within(stored.select("_piece", "length"), "length", "_rank"), "ranked-pieces")
     histogram = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}
     plan = pieces.sparkSession.createDataFrame(plan_best_fit(histogram, max_tokens), PLAN_SCHEMA)
     place = F.col("_rank") - F.col("first_rank")
-    return (ranked.join(F.broadcast(plan), (F.col("length") == F.col("plan_length"))
-                        & (F.col("_rank") >= F.col("first_rank")) & (F.col("_rank") < F.col("end_rank")))
-            .withColumn("sequence_id", F.expr("first_sequence + (_rank - first_rank) div per_sequence"))
-            .withColumn("offset", F.col("first_offset") + place % F.col("per_sequence") * F.col("length"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+    places = (ranked.join(F.broadcast(plan), (F.col("length") == F.col("plan_length"))
+                          & (F.col("_rank") >= F.col("first_rank")) & (F.col("_rank") < F.col("end_rank")))
+              .withColumn("sequence_id", F.expr("first_sequence + (_rank - first_rank) div per_sequence"))
+              .withColumn("offset", F.col("first_offset") + place % F.col("per_sequence") * F.col("length"))
+              .select("_piece", "sequence_id", "offset"))
+    return stored.join(places, "_piece").select(*pieces.columns, "sequence_id", "offset")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -175,8 +176,10 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, max_token
                    end_id: int = 2) -> DataFrame:
     """Pack every document into as few sequences of at most ``max_tokens`` tokens as best-fit finds.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. Only documents
-    longer than a sequence are cut. Repeated rows are packed once each, a null
+    Takes ``doc_id`` and ``text``; other columns are ignored. Each row holds
+    the token ``ids`` of one piece and their place: a sequence is the ids of
+    its pieces, one after the other by ``offset``. Only documents longer than
+    a sequence are cut. Repeated rows are packed once each, a null
     or empty text as its end token alone, and an empty table gives no rows.
     """
     return pack_pieces(token_pieces(documents, read_tokenizer(tokenizer), max_tokens, end_id), max_tokens)

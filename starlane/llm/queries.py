@@ -6,6 +6,10 @@ parameters over its whole table.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,15 @@ from starlane.sources.tables import read_table
 
 
 def pack_documents_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces and their places in training sequences of at most 1024 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"))
+    """Every document's pieces, with a checksum of their ids, and their places in training sequences of at most 1024 tokens."""
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        tokens, lengths = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+        ends = np.cumsum(lengths)
+        return pa.array([zlib.crc32(tokens[start:end]) for start, end in zip(ends - lengths, ends)], pa.int64())
+
+    packed = packing.pack_documents(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:

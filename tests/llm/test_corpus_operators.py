@@ -48,6 +48,17 @@ def test_packing_places_every_token_once(spark, mixed_texts):
         assert end <= 64
 
 
+def test_packed_sequences_hold_the_token_ids(spark, mixed_texts):
+    from tokenizers import Tokenizer
+
+    rows = packing.pack_documents(documents(spark, mixed_texts), max_tokens=64).orderBy("doc_id", "start").collect()
+    tokenizer, ids = Tokenizer.from_str(packing.read_tokenizer()), defaultdict(list)
+    for r in rows:
+        assert len(r["ids"]) == r["length"]
+        ids[r["doc_id"]] += r["ids"]
+    assert ids == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(mixed_texts)}
+
+
 def test_run_encoder_equals_whole_texts():
     encoder, rng = packing.RunEncoder(packing.read_tokenizer()), random.Random(1)
     parts = [*"ab'sSt. ,\n\t é²½\x1c\x85-_!1", "don't ", "'ll", " \n", " <|endoftext|>"]
