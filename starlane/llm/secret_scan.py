@@ -45,9 +45,13 @@ ASSIGNED = SecretRule(
     group=2, shortest=8, hints=("password", "passwd", "secret", "token", "apikey", "api_key"))
 ACCESS_KEY = SecretRule("access", r"AKIA[A-Z0-9]+", shortest=16, hints=("akia",))
 HEX_RUN = SecretRule("hex", r"[0-9a-f]{32,}")
+# Up to the matching END line, whatever stands between; without one, header fields and the characters of a key body.
+# Line breaks may be written as backslash and letter.
 PRIVATE_KEY = SecretRule(
-    "private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+(?:-----END [A-Z ]*PRIVATE KEY-----)?",
-    hints=("private key-----",))
+    "private_key", r"-----BEGIN (?P<of>[A-Z0-9 ]*)PRIVATE KEY(?P<block>(?: BLOCK)?)-----(?:"
+    r"(?:(?!-----BEGIN )[\s\S])*?-----END (?P=of)PRIVATE KEY(?P=block)-----"
+    r"|(?:(?:\s|\\+[nr])+(?:Proc-Type|DEK-Info|Version|Comment): ?[^\r\n\\]*)*[A-Za-z0-9+/=\s\\]+)",
+    hints=("private key",))
 WEB_TOKEN = SecretRule("web_token", r"\beyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+", hints=("eyj",))
 URL_LOGIN = SecretRule("url_login", r"\b[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/@]+@", hints=("://",))
 BASE_RULES = (ASSIGNED, ACCESS_KEY, HEX_RUN)
@@ -116,11 +120,13 @@ def with_findings(documents: DataFrame, ledger: str, rules: tuple[SecretRule, ..
     """Add ``_findings``: the ledger's spans for each document's content, by start and then rule order.
 
     Only contents with findings are joined; the others get an empty array.
+    What other versions of a rule found does not count.
     """
-    kinds = [rule.kind for rule in rules]
+    current = F.array(*[F.when(F.array_contains("rules", rule.version), rule.kind) for rule in rules])
     found = (read_ledger(documents, ledger).where(F.size("findings") > 0)
-             .groupBy(F.col("blob").alias("_blob")).agg(F.sort_array(F.filter(
-                 F.flatten(F.collect_list("findings")), lambda x: x["kind"].isin(kinds))).alias("_found")))
+             .withColumn("_kinds", F.array_compact(current))
+             .withColumn("findings", F.filter("findings", lambda x: F.array_contains("_kinds", x["kind"])))
+             .groupBy(F.col("blob").alias("_blob")).agg(F.sort_array(F.flatten(F.collect_list("findings"))).alias("_found")))
     return (documents.withColumn("_content", content_key(F.col("text")))
             .join(found, F.col("_content") == F.col("_blob"), "left")
             .withColumn("_findings", F.coalesce("_found", F.array().cast(found.schema["_found"].dataType)))

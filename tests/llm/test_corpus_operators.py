@@ -131,6 +131,16 @@ def test_ledger_scans_only_new_pairs_of_content_and_rule(spark, scratch):
     assert clean == {0: "é [secret] end", 1: "token: short", 2: None, 3: "é [secret] end"}
 
 
+def test_whole_private_keys_are_redacted(spark):
+    # The keys here are made up for this test.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEabc+/12\nxyzQ=="
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{fields}{body}\n{end}", f"{begin}\n{fields}{body}"]
+    keys += [key.replace("\n", "\\n") for key in keys]
+    clean = secret_scan.redact_secrets(documents(spark, [f'key = "{key}", next' for key in keys])).collect()
+    assert [r["text"] for r in clean] == ['key = "[secret]", next'] * len(keys)
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     rng = random.Random(2)
     rows = spark.createDataFrame([(i, "w " * rng.randint(0, 40), ["a", "b", "c", None][min(3, i % 9)]) for i in range(3000)],
