@@ -65,13 +65,13 @@ def fit_index(sample: np.ndarray, words: int, cosine: float, recall: float, seed
     """Codebooks from unit vectors, and the cells to visit so that ``recall`` of neighbours are met.
 
     The trial places a neighbour at exactly the smallest linking cosine from
-    each sampled vector, in a random direction, and notes how many cells a
+    up to 1000 vectors drawn from the whole sample, in a random direction, and notes how many cells a
     search visits before it reaches the neighbour's own.
     """
     rng = np.random.default_rng(seed)
     half = sample.shape[1] // 2
     index = MultiIndex(_codebook(sample[:, :half], words, rng), _codebook(sample[:, half:], words, rng))
-    tried = sample[:1000]
+    tried = sample[rng.choice(len(sample), min(1000, len(sample)), replace=False)]
     aside = rng.normal(size=tried.shape)
     aside -= (aside * tried).sum(1, keepdims=True) * tried
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)

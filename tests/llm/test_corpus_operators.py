@@ -171,6 +171,18 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(301, 305))
 
 
+def test_embedding_recall_does_not_depend_on_the_order_of_ids(spark):
+    rng = np.random.default_rng(6)
+    tight = np.repeat(np.eye(8)[:2], 600, 0) + rng.normal(size=(1200, 8)) * 0.01
+    vectors = np.concatenate([tight, rng.normal(size=(3000, 8))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in embedding_links.link_embeddings(rows, cell_size=20).collect()}
+    found = sum(got[i] for i in range(1200, len(vectors)))
+    assert found >= 0.97 * expected[1200:].sum() > 0
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     rows = sharding.shard_documents(documents(spark, [None, "é"] + ["x"] * 500)).collect()
     slots = defaultdict(list)
