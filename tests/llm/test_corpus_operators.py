@@ -116,6 +116,11 @@ def test_license_phrases_and_notices(spark):
                    (0, 0, None, None, "", ""), (1, 0, None, None, "", "")]
 
 
+def test_repeated_pairs_and_other_licenses_are_no_notice(spark):
+    texts = ["4.0 4.0 4.0 4.0 4.0", "2.0 " * 6, "licensed under CC BY-ND 4.0", "released under the Eclipse license"]
+    assert {r["labels"] for r in license_scan.scan_licenses(documents(spark, texts)).collect()} == {""}
+
+
 def test_ledger_scans_only_new_pairs_of_content_and_rule(spark, scratch):
     # The credentials here are made up for this test.
     ledger = f"{scratch}/ledger"
