@@ -120,7 +120,7 @@ def voted_spans(hits: DataFrame, pairs: DataFrame, notices: DataFrame, drift: in
             .withColumn("share", F.when(F.col("base") | (F.col("share") >= enough), F.col("share"))))
 
 
-def scan_licenses(documents: DataFrame, drift: int = 3, enough: float = 0.85) -> DataFrame:
+def scan_licenses(documents: DataFrame, drift: int = 3, enough: float = 0.8) -> DataFrame:
     """Per document: places of license phrases, and the labels that phrases and notices give.
 
     Takes ``doc_id`` and ``text``. ``score`` is the largest share of a notice's

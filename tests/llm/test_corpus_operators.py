@@ -116,6 +116,18 @@ def test_license_phrases_and_notices(spark):
                    (0, 0, None, None, "", ""), (1, 0, None, None, "", "")]
 
 
+def test_edited_notices_keep_their_label(spark):
+    texts, expected = [], []
+    for notice, label in license_scan.NOTICES:
+        words = notice.split()
+        for i, word in enumerate(words):
+            if word not in license_scan.NAMES:
+                texts += [" ".join(["so", *words[:i], *edit, *words[i + 1:], "there"]) for edit in (["x"], [], [word, "x"])]
+                expected += [label] * 3
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    assert [(texts[i], label) for i, label in enumerate(expected) if label not in got[i].split(",")] == []
+
+
 def test_repeated_pairs_and_other_licenses_are_no_notice(spark):
     texts = ["4.0 4.0 4.0 4.0 4.0", "2.0 " * 6, "licensed under CC BY-ND 4.0", "released under the Eclipse license"]
     assert {r["labels"] for r in license_scan.scan_licenses(documents(spark, texts)).collect()} == {""}
