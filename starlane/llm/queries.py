@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.llm import (embedding_links, language_id, license_scan, mixing, packing, quality_model, search,
-                          secret_scan, sharding, similarity_join)
+from starlane.llm import (embedding_links, language_id, license_scan, mixing, packing, quality_model, resampling,
+                          search, secret_scan, sharding, similarity_join, toxicity, whitening)
 from starlane.sources.tables import read_table
 
 
@@ -75,3 +75,21 @@ def search_documents_query(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     queries = documents.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search.search_documents(documents, queries)
+
+
+def whiten_embeddings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most, whitened."""
+    return whitening.whiten_vectors(read_table(spark, folder, "embeddings"))
+
+
+def resample_documents_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark texts."""
+    return resampling.resample_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
