@@ -6,7 +6,9 @@ to their system. ``seq`` orders entries: a higher ``seq`` is a later entry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import integer_text_to_long, truncate_stock
@@ -16,8 +18,8 @@ from starlane.schemas import LISTING_COLUMNS
 LISTING_KEY = ["system_name", "station", "commodity"]
 
 
-def typed_listings(valid_market_rows: DataFrame, seq: str = "SCId") -> DataFrame:
-    """Valid SC rows to the seven listing columns; ``seq`` is the named order column as bigint."""
+def typed_listings(valid_market_rows: DataFrame, seq: str = "SCId", others: Iterable[Column] = ()) -> DataFrame:
+    """Valid SC rows to the seven listing columns and any ``others``; ``seq`` is the named order column as bigint."""
     return valid_market_rows.select(
         integer_text_to_long(seq).alias("seq"),
         F.col("SCStationSystem").alias("system_name"),
@@ -26,6 +28,7 @@ def typed_listings(valid_market_rows: DataFrame, seq: str = "SCId") -> DataFrame
         integer_text_to_long("SCStationPrice").alias("buy_price"),
         integer_text_to_long("SCStationSell").alias("sell_price"),
         truncate_stock("SCStationStock").alias("stock"),
+        *others,
     )
 
 
@@ -40,8 +43,10 @@ def latest_listing(listings: DataFrame) -> DataFrame:
     Written as a grouped aggregate rather than a window so that a hot key is
     combined map-side before the shuffle. ``seq`` is unique, so the separate
     ``max_by`` columns all come from the same entry, and each keeps a
-    fixed-width buffer that the hash aggregate can hold.
+    fixed-width buffer that the hash aggregate can hold. Further columns of
+    the listings come from that entry too.
     """
+    others = [c for c in listings.columns if c not in LISTING_COLUMNS]
     return (
         listings.groupBy(*LISTING_KEY)
         .agg(
@@ -49,8 +54,9 @@ def latest_listing(listings: DataFrame) -> DataFrame:
             F.max_by("buy_price", "seq").alias("buy_price"),
             F.max_by("sell_price", "seq").alias("sell_price"),
             F.max_by("stock", "seq").alias("stock"),
+            *[F.max_by(c, "seq").alias(c) for c in others],
         )
-        .select(*LISTING_COLUMNS)
+        .select(*LISTING_COLUMNS, *others)
     )
 
 

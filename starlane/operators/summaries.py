@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import is_integer_text, parse_utc_timestamp
-from starlane.operators.listings import LISTING_KEY, is_purchasable
+from starlane.operators.listings import LISTING_KEY, is_purchasable, latest_listing, typed_listings
 from starlane.operators.systems import DEFAULT_BLACKLIST
 
 
@@ -67,27 +67,20 @@ def unknown_commodities(listings: DataFrame, commod_rows: DataFrame) -> DataFram
             .groupBy("commodity").agg(F.count("*").alias("listings")))
 
 
-def export_last_updates(valid_market_rows: DataFrame) -> DataFrame:
-    """(seq, system_name, station, commodity, last_update) of the valid SC rows."""
-    return valid_market_rows.select(
-        F.col("SCId").try_cast("bigint").alias("seq"),
-        F.col("SCStationSystem").alias("system_name"),
-        F.col("SCStationName").alias("station"),
-        F.col("SCStationCommod").alias("commodity"),
-        parse_utc_timestamp("SCStationLastUpdate").alias("last_update"))
+def last_update():
+    """When an SC row's prices were seen; null where the text is missing or unreadable."""
+    return parse_utc_timestamp("SCStationLastUpdate").alias("last_update")
 
 
-def stale_listings(latest: DataFrame, valid_market_rows: DataFrame, days: int = 30) -> DataFrame:
+def stale_listings(valid_market_rows: DataFrame, days: int = 30) -> DataFrame:
     """Latest listings whose update time is missing, unreadable, or older than the newest minus ``days``.
 
     The newest update time is a scalar subquery, computed once and used as a
     constant.
     """
-    updates = export_last_updates(valid_market_rows)
-    newest = updates.agg(F.max("last_update")).scalar()
+    newest = valid_market_rows.select(last_update()).agg(F.max("last_update")).scalar()
     cutoff = newest - F.make_dt_interval(F.lit(int(days)))
-    stamped = latest.select("seq").join(updates, "seq")
-    return (stamped
+    return (latest_listing(typed_listings(valid_market_rows, others=[last_update()]))
             .where(F.col("last_update").isNull() | (F.col("last_update") < cutoff))
             .select("seq", *LISTING_KEY, "last_update"))
 

@@ -7,12 +7,13 @@ Redelivered messages are exact copies under the same ``update_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import seconds_between, utc_day
 from starlane.operators.feeds import distinct_by_id
 from starlane.operators.ranking import rank_rows
+from starlane.sources import keyed_tables
 
 UPDATE_COLUMNS = ["update_id", "station_id", "commodity_id", "buy_price", "sell_price", "supply",
                   "demand", "collected_at", "received_at", "source"]
@@ -165,3 +166,21 @@ def merge_price_updates(market: DataFrame, updates: DataFrame, stations: DataFra
     """Upsert known, deduplicated price messages into a market of entries."""
     accepted = known_update_keys(dedupe_price_updates(updates), stations, commodities)
     return newest_entries(market.select(*MARKET_ENTRY_COLUMNS).unionByName(update_entries(accepted)))
+
+
+def merge_into_market(market: str, entries: DataFrame) -> list[int]:
+    """Upsert market entries into the stored table ``market``; returns the buckets that changed.
+
+    A newer entry replaces the stored one of its key, an older one is dropped,
+    and entries merged before change nothing.
+    """
+    return keyed_tables.merge_rows(market, entries.select(*MARKET_ENTRY_COLUMNS), ["station_id", "commodity_id"], newest_entries)
+
+
+def read_market(spark: SparkSession, market: str) -> DataFrame:
+    """The stored market's entries; none before the first merge."""
+    stored = keyed_tables.read_keyed(spark, market)
+    if stored is None:
+        return spark.createDataFrame([], "station_id bigint, commodity_id bigint, buy_price bigint, sell_price bigint, "
+                                         "supply bigint, demand bigint, collected_at timestamp, origin string, origin_id bigint")
+    return stored.select(*MARKET_ENTRY_COLUMNS)

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlane.operators import compare, feeds, loops, models, route_views, summaries, updates
+from starlane.operators import compare, feeds, forecast, history, loops, models, route_views, summaries, updates
 from starlane.operators.listings import latest_listing
 from starlane.operators.spatial import system_neighbour_counts
 from starlane.operators.systems import exclude_blacklisted
@@ -25,7 +25,9 @@ from starlane.plans.export_queries import (
     export_systems,
     search_scope,
 )
+from starlane.session import scratch_folder
 from starlane.sources import tables
+from starlane.sources.sinks import write_quarantine
 
 JUMP_RANGES = (5.0, 10.0, 15.0, 20.0, 25.0, 30.0, 40.0)
 NEAR_RADIUS = 50.0
@@ -124,7 +126,7 @@ def unknown_commodities_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_listings_query(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     valid = split_market_rows(tables.market_rows(spark, folder))[0]
-    return summaries.stale_listings(latest_listing(export_listings(spark, folder)), valid, days)
+    return summaries.stale_listings(valid, days)
 
 
 def price_outliers_query(spark: SparkSession, folder: str, factor: int = 3) -> DataFrame:
@@ -167,12 +169,12 @@ def best_route_per_system_query(spark: SparkSession, folder: str, max_jump: floa
 
 def one_way_best_legs_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
-    return route_views.one_way_best_legs(trade_legs(scope.pairs, scope.listings))
+    return route_views.one_way_best_legs(trade_legs(scope.pairs, scope.latest))
 
 
 def best_leg_per_commodity_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
-    return route_views.best_leg_per_commodity(trade_legs(scope.pairs, scope.listings))
+    return route_views.best_leg_per_commodity(trade_legs(scope.pairs, scope.latest))
 
 
 def routes_by_max_jump_query(spark: SparkSession, folder: str,
@@ -204,8 +206,11 @@ def dedupe_price_updates_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_update_keys_query(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.unknown_update_keys(tables.price_updates(spark, folder), tables.stations(spark, folder),
-                                       tables.commodities(spark, folder))
+    """Messages naming an unknown station or commodity, set aside whole in a quarantine folder."""
+    quarantine = scratch_folder(spark, "unknown-update-keys")
+    write_quarantine(updates.unknown_update_key_rows(
+        tables.price_updates(spark, folder), tables.stations(spark, folder), tables.commodities(spark, folder)), quarantine)
+    return spark.read.parquet(quarantine).select("update_id", "station_id", "commodity_id", "reason")
 
 
 def late_price_updates_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,10 +239,38 @@ def stations_without_updates_query(spark: SparkSession, folder: str) -> DataFram
                                             tables.price_updates(spark, folder))
 
 
+def feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's listings as market entries."""
+    return updates.snapshot_entries(feeds.feed_listings(*_feeds(spark, folder)))
+
+
+def message_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated price messages with known station and commodity as market entries."""
+    return updates.update_entries(updates.known_update_keys(
+        updates.dedupe_price_updates(tables.price_updates(spark, folder)),
+        tables.stations(spark, folder), tables.commodities(spark, folder)))
+
+
 def merge_price_updates_query(spark: SparkSession, folder: str) -> DataFrame:
-    star_systems, stations, commodities = _feeds(spark, folder)
-    market = updates.snapshot_entries(feeds.feed_listings(star_systems, stations, commodities))
-    return updates.merge_price_updates(market, tables.price_updates(spark, folder), stations, commodities)
+    """The feed market stored as a table, with the price messages merged into it."""
+    market = scratch_folder(spark, "stored-market")
+    for entries in (feed_entries(spark, folder), message_entries(spark, folder)):
+        updates.merge_into_market(market, entries)
+    return updates.read_market(spark, market)
+
+
+def price_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price that a listing has had and when it held: the feed's prices, then all messages merged in."""
+    stored = scratch_folder(spark, "price-history")
+    for entries in (feed_entries(spark, folder), message_entries(spark, folder)):
+        history.merge_history(spark, stored, entries)
+    return history.read_history(spark, stored)
+
+
+def sell_price_forecast_query(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """What each message of the last ``days`` would report, forecast from what was known before them."""
+    return forecast.forecast_sell_prices(updates.dedupe_price_updates(tables.price_updates(spark, folder)),
+                                         feeds.feed_listings(*_feeds(spark, folder)), days)
 
 
 # Models and loops
@@ -256,4 +289,4 @@ def price_anomaly_model_query(spark: SparkSession, folder: str) -> DataFrame:
 def multi_hop_trade_loop_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     """Per station, the best loop through two other stations within one jump of each other."""
     scope = search_scope(spark, folder, max_jump)
-    return loops.best_three_stop_loops(loops.directed_best_legs(scope.pairs, scope.listings))
+    return loops.best_three_stop_loops(loops.directed_best_legs(scope.pairs, scope.latest))
