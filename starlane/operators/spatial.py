@@ -12,6 +12,8 @@ density, and a hot cell is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,3 +144,22 @@ def system_neighbour_counts(systems: DataFrame, max_jump: float) -> DataFrame:
         F.count("*").alias("neighbours"))
     return (names.join(counts, "system_name", "left")
             .select("system_name", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours")))
+
+
+def station_neighbours(stations: DataFrame, star_systems: DataFrame, max_distance: float,
+                       blacklist: Iterable[str] = ()) -> DataFrame:
+    """Directed (station_id, neighbour_id) rows of different stations whose systems lie within ``max_distance``.
+
+    ``stations`` and ``star_systems`` hold one row per id. Stations of one
+    system are neighbours; stations of unknown or blacklisted systems, and of
+    systems without finite coordinates, have none.
+    """
+    points = (star_systems.where(~F.col("name").isin(list(blacklist)))
+              .join(stations.select(F.col("system_id").alias("id")), "id", "left_semi")
+              .select(F.col("id").alias("system_name"), "x", "y", "z"))
+    near = near_point_pairs(points, max_distance).select(F.col("name_1").alias("_a"), F.col("name_2").alias("_b"))
+    both = near.unionByName(near.where(F.col("_a") != F.col("_b")).select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
+    here = stations.select(F.col("system_id").alias("_a"), F.col("id").alias("station_id"))
+    there = stations.select(F.col("system_id").alias("_b"), F.col("id").alias("neighbour_id"))
+    return (both.join(here, "_a").join(there, "_b").where(F.col("station_id") != F.col("neighbour_id"))
+            .select("station_id", "neighbour_id"))
