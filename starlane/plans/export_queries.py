@@ -199,48 +199,48 @@ def pair_token_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUM
 
 def station_pairs_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
-    return station_pairs(scope.pairs, scope.listings)
+    return station_pairs(scope.pairs, scope.latest)
 
 
 def common_commodities_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
-    return common_commodities(scope.pairs, scope.listings)
+    return common_commodities(scope.pairs, scope.latest)
 
 
 def trade_legs_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
-    return trade_legs(scope.pairs, scope.listings)
+    return trade_legs(scope.pairs, scope.latest)
 
 
 def leg_profit_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     """Every one-way leg from a purchasable listing to a station listing the same commodity,
     with its profit per unit, gainful or not."""
     scope = search_scope(spark, folder, max_jump)
-    return candidate_legs(scope.pairs, scope.listings)
+    return candidate_legs(scope.pairs, scope.latest)
 
 
 def profitable_legs_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     """The legs of ``leg_profit_query`` that gain money."""
     scope = search_scope(spark, folder, max_jump)
-    return profitable_legs(candidate_legs(scope.pairs, scope.listings))
+    return profitable_legs(candidate_legs(scope.pairs, scope.latest))
 
 
 def best_commodity_per_leg_query(spark: SparkSession, folder: str,
                                  max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
-    return best_commodity_per_leg(scope.pairs, scope.listings)
+    return best_commodity_per_leg(scope.pairs, scope.latest)
 
 
 def round_trips_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP) -> DataFrame:
     scope = search_scope(spark, folder, max_jump)
-    return round_trips(scope.pairs, scope.listings)
+    return round_trips(scope.pairs, scope.latest)
 
 
 def round_trip_profit_query(spark: SparkSession, folder: str,
                             max_jump: float = MAX_JUMP) -> DataFrame:
     """Per round trip, the profit of each direction and their sum."""
     scope = search_scope(spark, folder, max_jump)
-    return round_trips(scope.pairs, scope.listings).select(
+    return round_trips(scope.pairs, scope.latest).select(
         "system_a", "system_b", "station_a", "station_b", "profit_a", "profit_b", "profit")
 
 
