@@ -7,11 +7,12 @@ pieces then take the planned slots by their rank within their length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,58 +26,64 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids array
 PLAN_SCHEMA = ("plan_length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, "
                "first_sequence bigint, first_offset bigint")
 
-# White space as the tokenizer sees it: Python's \s without the four separator controls.
-_SPACE = r"[^\S\x1c-\x1f]"
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_RUN = re.compile(rf"{_SPACE}*[{_LETTERS}]+(?=[\s!-&(-/:-@\[-`{{-~]|\Z)|{_SPACE}*(?:\S|[\x1c-\x1f])+|{_SPACE}+")
+# How a byte-level tokenizer cuts a text before it joins bytes.
+_PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The fast encoder's patterns fail on white space of some hundred thousand characters.
+_LONG_SPACE = re.compile(r"\s{10000}")
 
 
-class RunEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit bytes.
+def byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
 
-    The byte-level tokenizer never joins a character to white space after it,
-    nor a letter to punctuation after it other than an apostrophe. So a
-    text's ids are those of its runs between such places, one after the
-    other. Runs repeat; their ids are kept in a memory of limited size and
-    only new runs are encoded.
+    Visible characters of Latin-1 stand for themselves; the other bytes take
+    the characters from 256 on, in order.
     """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-    def __init__(self, tokenizer_json: str, remembered_runs: int = 500_000):
+
+class Encoder:
+    """Token ids of texts under a byte-level vocabulary whose ids follow the order of its merges.
+
+    The ids are those that the ``tokenizers`` library gives, found several
+    times faster. Marker strings in a text are ordinary text.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        import tiktoken
+
+        self.tokenizer_json = tokenizer_json
+        described, byte = json.loads(tokenizer_json), byte_alphabet()
+        vocabulary, markers = described["model"]["vocab"], {t["content"] for t in described["added_tokens"]}
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in described["model"]["merges"]]
+        merged = [vocabulary[first + second] for first, second in pairs]
+        if described["pre_tokenizer"]["type"] != "ByteLevel" or any(a >= b for a, b in zip(merged, merged[1:])):
+            raise ValueError("packing needs a byte-level tokenizer whose ids follow the order of its merges")
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items() if token not in markers}
+        self.fast = tiktoken.Encoding("packing", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def thorough(self):
+        """The ``tokenizers`` library's own tokenizer, for texts that the fast one cannot take."""
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # marker strings in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token has one character for each byte
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.limit = remembered_runs
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, runs: set[str]) -> None:
-        """Encode new runs: those that white space sets apart in one go, then cut by their bytes."""
-        apart = [run for run in runs if run[0] in " \n" and not run[-1].isspace()]
-        if apart:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(apart)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.searchsorted(self.token_bytes[ids].cumsum(), np.cumsum([len(r.encode()) for r in apart])) + 1
-            flat, start = ids.tobytes(), 0
-            for run, end in zip(apart, (4 * ends).tolist()):
-                self.known[run] = flat[start:end]
-                start = end
-        others = list(runs.difference(apart))
-        for run, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[run] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        runs = [_RUN.findall(text) for text in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        self.learn(set().union(*runs) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in runs]
+        tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit numbers."""
+        if len(text) >= 10_000 and _LONG_SPACE.search(text):
+            ids = self.thorough.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> RunEncoder:
-    return RunEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> Encoder:
+    return Encoder(tokenizer_json)
 
 
 def cut_points(total: int, max_tokens: int) -> list[tuple[int, int]]:
@@ -99,7 +106,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, max_tokens: int, end
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                encoded = [ids + end for ids in encoder.encode([t or "" for t in part["text"].to_pylist()])]
+                encoded = [encoder.encode(t or "") + end for t in part["text"].to_pylist()]
                 row, piece, start, length = map(np.array, zip(*[
                     (row, piece, *cut) for row, ids in enumerate(encoded)
                     for piece, cut in enumerate(cut_points(len(ids) // 4, max_tokens))]))

@@ -59,12 +59,13 @@ def test_packed_sequences_hold_the_token_ids(spark, mixed_texts):
     assert ids == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(mixed_texts)}
 
 
-def test_run_encoder_equals_whole_texts():
-    encoder, rng = packing.RunEncoder(packing.read_tokenizer()), random.Random(1)
-    parts = [*"ab'sSt. ,\n\t é²½\x1c\x85-_!1", "don't ", "'ll", " \n", " <|endoftext|>"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(2000)]
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert encoder.encode(texts) == [np.array(w.ids, "<u4").tobytes() for w in whole]
+def test_encoder_gives_the_ids_of_the_tokenizer():
+    encoder, rng = packing.Encoder(packing.read_tokenizer()), random.Random(1)
+    parts = [*"ab'sSt. ,\n\t é²½\x1c\x85-_!1", "don't ", "'ll", " \n", " <|endoftext|>", "\u200b", "語", "\U0001f680"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    texts += [" " * 1_000_000 + "a", "\n" * 500_000, "ab" * 200_000]
+    whole = encoder.thorough.encode_batch(texts, add_special_tokens=False)
+    assert [encoder.encode(t) for t in texts] == [np.array(w.ids, "<u4").tobytes() for w in whole]
 
 
 def test_prefix_tree_finds_every_link(spark):
@@ -173,6 +174,30 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert math.isclose(sum(target.values()), sum(target))
 
 
+def test_mix_of_few_uneven_documents_comes_near_its_targets(spark):
+    rng = random.Random(4)
+    rows = [(i, "w " * int(rng.paretovariate(1.1) * 30), "abcdef"[i % 6], "own", 7) for i in range(360)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string, target string, _size int")
+    taken, target = Counter(), {}
+    for r in mixing.mix_counts(frame).collect():
+        taken[rows[r["doc_id"]][2]] += r["taken"]
+        target[rows[r["doc_id"]][2]] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] for s in target)
+    # The mixed corpus keeps columns of any name, and holds each document as often as it is counted.
+    mixed = mixing.mix_documents(frame)
+    assert mixed.columns == frame.columns
+    words = Counter()
+    for r in mixed.collect():
+        assert tuple(r) == rows[r["doc_id"]]
+        words[r["source"]] += len(r["text"].split())
+    assert words == taken
+
+
+def test_documents_without_labelled_languages_are_kept(spark):
+    rows = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id bigint, text string, lang string")
+    assert sorted(language_id.keep_known_languages(rows).collect()) == [(1, "some text", None), (2, None, None)]
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
