@@ -77,6 +77,10 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_known": {}, "_scores": None}
 
+    def forget(self) -> None:
+        """Let go of the remembered words."""
+        self._known, self._scores = {}, None
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Emission scores of the words; scores of repeated words are kept in a memory of limited size."""
         if self._scores is None or len(self._known) > self.remembered_words:
@@ -202,6 +206,7 @@ def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFram
             texts = [t if isinstance(t, str) else None for t in texts]
             parts = [shared.value.predict(texts[i:i + 256]) for i in range(0, len(texts), 256)]
             yield pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
+        shared.value.forget()  # the worker process goes on to other work
 
     return documents.withColumn("_language", predicted("text"))
 
@@ -224,7 +229,15 @@ def identify_languages(documents: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents mostly in one known language, with ``lang`` set to it; the others go."""
-    return (with_language(documents, learn_languages(documents))
+    """Documents mostly in one known language, with ``lang`` set to it; the others go.
+
+    Null texts and texts without letters go too; repeated rows are judged
+    alike. A table without labelled text, an empty one included, names no
+    languages to tell apart and is returned as it is.
+    """
+    model = learn_languages(documents)
+    if model is None:
+        return documents
+    return (with_language(documents, model)
             .where((F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= least_score))
             .withColumn("lang", F.col("_language.lang_pred")).select(*documents.columns))
