@@ -208,7 +208,8 @@ def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFram
             yield pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
         shared.value.forget()  # the worker process goes on to other work
 
-    return documents.withColumn("_language", predicted("text"))
+    # Spark repeats a deterministic function for each filter and column that reads its result.
+    return documents.withColumn("_language", predicted.asNondeterministic()("text"))
 
 
 def learn_languages(documents: DataFrame, per_language: int = 300) -> LanguageModel | None:
