@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starlane.plans import export_queries as q
@@ -34,3 +36,14 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "SCStationLastUpdate" not in plan
     assert "SCStationCommodGroup" not in plan
     assert "SystemSize" not in plan
+
+
+@pytest.mark.parametrize("query", [q.best_commodity_per_leg_query, q.common_commodities_query, q.round_trips_query,
+                                   q.best_route_per_system_pair_query])
+def test_matches_of_a_station_pair_are_never_shuffled(spark, sf001, query):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert re.search(r"hashpartitioning\(system_a#\d+, system_b#\d+, station_a", _plan(query(spark, sf001))) is None
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
