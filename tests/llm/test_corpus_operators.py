@@ -297,3 +297,13 @@ def test_empty_embeddings_quality_and_search(spark):
     assert embedding_links.link_embeddings(vectors).count() == 0
     assert quality_model.score_quality(none, labels).count() == 0
     assert search.search_documents(none, none.selectExpr("doc_id AS query_id", "text")).count() == 0
+
+
+def test_ngram_levels_rank_the_counts_over_all_partitions(spark):
+    texts = ["one two three", "one two four", "one two three four", None, "five"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    counts = np.zeros(1000, np.int64)
+    for text in texts:
+        np.add.at(counts, similarity_join.counter_of(similarity_join.shingle_hashes(text, 2), 1000), 1)
+    levels = similarity_join.ngram_levels(rows, 2, counters=1000)
+    assert levels.tolist() == np.unique(counts, return_inverse=True)[1].tolist()
