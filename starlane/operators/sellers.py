@@ -1,37 +1,100 @@
 """The nearest sellers of every commodity around every trading system, at any distance.
 
-Sellers are looked for in cubic cells around a place. Cells as wide as c hold
-every seller within distance c in the place's own cell and its 26 neighbours,
-so a place that finds enough sellers that near is done. The others look again
-in cells three times as wide, until the cells span the whole map.
+The map is cut into cubic cells. The places of a cell meet every seller that
+may lie within half a cell's width of any of them, in one group, and only
+the nearest sellers leave it. Questions without enough sellers that near are
+asked again in cells three times as wide, in the end over the whole map.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
+from math import dist
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlane.functions.columns import distance_3d, is_finite
+from starlane.functions.columns import is_finite
 from starlane.operators.listings import purchasable_listings
 from starlane.session import materialize
 
 RESULT = ["system_name", "commodity", "position", "seller_system", "seller_station", "distance", "buy_price"]
+QUESTION = ["system_name", "copies", "x", "y", "z", "commodity"]
+QUESTION_TYPES = "system_name string, copies bigint, x double, y double, z double, commodity string"
+ANSWER_TYPES = "position bigint, seller_system string, seller_station string, distance double, buy_price bigint"
+CELL = ["_x", "_y", "_z", "_part"]
 FIRST_CELL = 15.0
 GROWTH = 3
+WIDTHS = 12
+WHOLE_MAP = float("inf")
+# Places that a cell of the first round should hold on average.
+CROWD = 64
+# So few open questions are asked over the whole map at once.
+FEW = 10_000
+# A little less than half a cell's width, so that rounding at a cell's border loses no seller.
+REACH = 0.499
+# Distances computed at a time.
+BLOCK = 2_000_000
 
 
-def _cells(points: DataFrame, width: float) -> DataFrame:
-    return points.withColumns({f"_{axis}": F.floor(F.col(axis) / width) for axis in "xyz"})
+def closest_sellers(questions: pd.DataFrame, offers: pd.DataFrame, count: int, reach: float) -> pd.DataFrame:
+    """The ``count`` nearest offers within ``reach`` of each question; a question with fewer stays open.
 
+    Open questions come back once, without a seller; if ``reach`` is infinite
+    none stays open. An offer made at several copies of its system counts from
+    the nearest. Equal distances go to the lower price, then to the smaller names.
+    """
+    offer = ["commodity", "buy_price", "seller_system", "seller_station"]
+    offers = offers.sort_values(offer, ignore_index=True)
+    first_copy = ~offers.duplicated(offer).to_numpy()
+    on_sale = offers.groupby("commodity").indices
+    places, points = (frame[["x", "y", "z"]].to_numpy() for frame in (questions, offers))
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, int))]
+    for commodity, asked in questions.groupby("commodity").indices.items():
+        sold = on_sale.get(commodity)
+        if sold is None:
+            continue
+        starts = np.flatnonzero(first_copy[sold])
+        enough = min(count, len(starts))
+        step = max(1, BLOCK // len(sold))
+        for block in (asked[at:at + step] for at in range(0, len(asked), step)):
+            dx, dy, dz = (places[block, None, axis] - points[None, sold, axis] for axis in range(3))
+            distance = np.minimum.reduceat(np.sqrt(dx * dx + dy * dy + dz * dz), starts, axis=1)
+            limit = np.partition(distance, enough - 1, axis=1)[:, enough - 1:enough]
+            row, column = np.nonzero(distance <= np.minimum(limit, reach))
+            near = distance[row, column]
+            order = np.lexsort((column, near, row))
+            row, column, near = row[order], column[order], near[order]
+            position = np.arange(len(row)) - np.searchsorted(row, row) + 1
+            answered = np.bincount(row, minlength=len(block)) >= (count if np.isfinite(reach) else 1)
+            kept = answered[row] & (position <= count)
+            found.append((block[row[kept]], sold[starts[column[kept]]], near[kept], position[kept]))
+    asked, sold, near, position = map(np.concatenate, zip(*found))
+    answers = pd.concat([questions[QUESTION].take(asked).reset_index(drop=True),
+                         offers[["seller_system", "seller_station", "buy_price"]].take(sold).reset_index(drop=True)], axis=1)
+    answers["distance"], answers["position"] = near, position
+    if np.isfinite(reach):
+        still_open = np.ones(len(questions), bool)
+        still_open[asked] = False
+        answers = pd.concat([answers.astype({"buy_price": "Int64", "position": "Int64"}), questions.loc[still_open, QUESTION]])
+    return answers[[*QUESTION, "position", "seller_system", "seller_station", "distance", "buy_price"]]
+
+
+def _first_width(places: DataFrame) -> float:
+    """The narrowest cells that hold ``CROWD`` places on average, by an estimate of the cells in use."""
+    widths = [FIRST_CELL * GROWTH ** k for k in range(WIDTHS)]
+    used = places.agg(F.count("*"), *[F.approx_count_distinct(F.struct(*[F.floor(F.col(a) / w) for a in "xyz"])) for w in widths]).first()
+    return next((w for w, cells in zip(widths, used[1:]) if used[0] >= CROWD * cells), WHOLE_MAP)
 
-def _spread_out(points: DataFrame, width: float) -> DataFrame:
-    """Each point in its own cell and the 26 around it."""
-    spread = _cells(points, width)
-    for axis in "xyz":
-        spread = spread.withColumn(f"_{axis}", F.explode(F.array(*[F.col(f"_{axis}") + d for d in (-1, 0, 1)])))
-    return spread.withColumnsRenamed({axis: f"seller_{axis}" for axis in "xyz"})
+
+def _merge_copies(answers: DataFrame, count: int) -> DataFrame:
+    """One answer for each name from the answers at all its copies."""
+    order = Window.partitionBy("system_name", "commodity").orderBy("distance", "buy_price", "seller_system", "seller_station")
+    return (answers.groupBy("system_name", "commodity", "seller_system", "seller_station", "buy_price")
+            .agg(F.min("distance").alias("distance"))
+            .withColumn("position", F.row_number().over(order).cast("bigint")).where(F.col("position") <= count))
 
 
 def nearest_sellers(systems: DataFrame, listings: DataFrame, count: int = 3) -> DataFrame:
@@ -43,35 +106,39 @@ def nearest_sellers(systems: DataFrame, listings: DataFrame, count: int = 3) ->
     the smaller names. The names of the commodities pass through the driver;
     the game has about a hundred.
     """
-    places = materialize(systems.where(is_finite("x", "y", "z")).select("system_name", "x", "y", "z").distinct(), "places")
+    places = systems.where(is_finite("x", "y", "z")).select("system_name", "x", "y", "z").distinct()
+    places = materialize(places.withColumn("copies", F.count("*").over(Window.partitionBy("system_name"))), "places")
     cheapest = Window.partitionBy("system_name", "commodity").orderBy("buy_price", "station")
     offers = (purchasable_listings(listings).select("system_name", "commodity", "buy_price", "station")
-              .withColumn("_n", F.row_number().over(cheapest)).where(F.col("_n") <= count)
-              .groupBy("system_name", "commodity").agg(F.collect_list(F.struct("buy_price", "station")).alias("offers")))
-    sellers = materialize(offers.join(places, "system_name").withColumnRenamed("system_name", "seller_system"), "sellers")
+              .withColumn("_n", F.row_number().over(cheapest)).where(F.col("_n") <= count).drop("_n"))
+    sellers = materialize(offers.join(places.drop("copies"), "system_name")
+                          .withColumnsRenamed({"system_name": "seller_system", "station": "seller_station"}), "sellers")
     goods = [r[0] for r in sellers.select("commodity").distinct().collect()]
     if not goods:
         return places.sparkSession.createDataFrame([], "system_name string, commodity string, position bigint, "
                                                        "seller_system string, seller_station string, distance double, buy_price bigint")
-    extent = places.agg(*[F.max(a) - F.min(a) for a in "xyz"]).first()
-    span = max(extent)
-    open_questions = places.withColumn("commodity", F.explode(F.lit(goods)))
-    order = Window.partitionBy("system_name", "commodity").orderBy("distance", "buy_price", "seller_system", "seller_station")
-    width, found = FIRST_CELL, []
-    while True:
-        final = width >= span
-        near = (_cells(open_questions, width).join(_spread_out(sellers, width), ["_x", "_y", "_z", "commodity"])
-                .withColumn("distance", distance_3d("x", "y", "z", "seller_x", "seller_y", "seller_z")))
-        if not final:
-            near = near.where(F.col("distance") <= width)
-        ranked = (near.groupBy("system_name", "commodity", "seller_system")
-                  .agg(F.min("distance").alias("distance"), F.any_value("offers").alias("offers"))
-                  .select("*", F.inline("offers").alias("buy_price", "seller_station"))
-                  .withColumn("position", F.row_number().over(order).cast("bigint")).where(F.col("position") <= count))
-        ranked = materialize(ranked.select(*RESULT), "nearest-sellers")
-        if final:
-            return reduce(DataFrame.unionByName, [*found, ranked])
-        done = ranked.where(F.col("position") == count).select("system_name", "commodity")
-        found.append(ranked.join(done, ["system_name", "commodity"], "left_semi"))
-        open_questions = materialize(open_questions.join(done, ["system_name", "commodity"], "left_anti"), "open-questions")
-        width *= GROWTH
+    corners = places.agg(*[end(a) for end in (F.min, F.max) for a in "xyz"]).first()
+    span = dist(corners[:3], corners[3:])
+    questions = places.withColumn("commodity", F.explode(F.lit(goods))).select(*QUESTION)
+    width, parts, found = _first_width(places), 1, []
+    while goods:
+        if width * REACH >= span:
+            width, parts = WHOLE_MAP, 4096
+        asked, offered = questions, sellers.where(F.col("commodity").isin(goods))
+        for axis in "xyz":
+            cell = lambda shift: F.lit(0).cast("bigint") if width == WHOLE_MAP else F.floor(F.col(axis) / width + shift)
+            asked = asked.withColumn(f"_{axis}", cell(0))
+            offered = offered.withColumn(f"_{axis}", F.explode(F.array_distinct(F.array(cell(-0.5), cell(0.5)))))
+        # Wider cells hold more sellers, so their goods are dealt to more groups.
+        part = F.pmod(F.xxhash64("commodity"), F.lit(parts))
+        ask = partial(closest_sellers, count=count, reach=width * REACH)
+        answers = materialize(asked.withColumn("_part", part).groupBy(*CELL).cogroup(offered.withColumn("_part", part).groupBy(*CELL))
+                              .applyInPandas(lambda q, o: ask(q, o), f"{QUESTION_TYPES}, {ANSWER_TYPES}"), "nearest-sellers")
+        found.append(answers.where(F.col("position").isNotNull()))
+        questions = answers.where(F.col("position").isNull()).select(*QUESTION)
+        left = questions.groupBy("commodity").count().collect()
+        goods = [r["commodity"] for r in left]
+        width, parts = width * GROWTH if sum(r["count"] for r in left) > FEW else WHOLE_MAP, parts * 8
+    answers = reduce(DataFrame.unionByName, found)
+    return (answers.where(F.col("copies") == 1).select(*RESULT)
+            .unionByName(_merge_copies(answers.where(F.col("copies") > 1), count).select(*RESULT)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import defaultdict
+from math import dist
 
 import pytest
 
@@ -13,6 +16,7 @@ from starlane.plans import export_queries as e
 from starlane.plans import graph_queries as g
 from starlane.plans import trip_queries as t
 from starlane.plans import trip_queries_sql as sql
+from starlane.session import materialize
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -142,3 +146,34 @@ def test_distant_sellers_are_found(spark):
     assert sorted((r["commodity"], r["position"], r["seller_system"], r["distance"]) for r in rows) == [
         ("ore", 1, "near", 1.0), ("tea", 1, "far", 7e4)]
     assert sellers.nearest_sellers(systems, listings.limit(0)).isEmpty()
+
+
+def test_nearest_sellers_match_a_plain_search_over_several_rounds(spark, monkeypatch):
+    # Dense clusters far apart; some names have copies in two clusters, and some goods are rare.
+    chance = random.Random(5)
+    points = [(f"s{chance.randrange(150)}", *[float(9000 * c * (a == 0) + chance.randrange(60)) for a in range(3)])
+              for c in range(3) for _ in range(60)]
+    listed = [(0, name, f"dock {k}", good, chance.randrange(1, 4), 1, 1) for name in sorted({p[0] for p in points}) for k in range(2)
+              for good, share in (("tea", 0.8), ("ore", 0.2), ("gem", 0.02)) if chance.random() < share]
+    copies = defaultdict(set)
+    for name, *at in points:
+        copies[name].add(tuple(at))
+    expected = set()
+    for name, here in copies.items():
+        for good in ("tea", "ore", "gem"):
+            offers = sorted((min(dist(a, b) for a in here for b in copies[r[1]]), r[4], r[1], r[2]) for r in listed if r[3] == good)
+            expected |= {(name, good, k, system, dock, away, price) for k, (away, price, system, dock) in enumerate(offers[:3], 1)}
+    monkeypatch.setattr(sellers, "CROWD", 4)
+    monkeypatch.setattr(sellers, "FEW", 0)
+    plans = []
+
+    def spy(frame, purpose):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(sellers, "materialize", spy)
+    found = sellers.nearest_sellers(spark.createDataFrame(points, POINTS), spark.createDataFrame(listed, LISTINGS)).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert len(plans) > 4
+    # Only sellers and questions are shuffled, never the pairs of both.
+    assert not [p for p in plans if re.search(r"hashpartitioning\([^)]*seller_system", p)]
