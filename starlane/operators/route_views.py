@@ -12,17 +12,16 @@ from starlane.operators.spatial import near_point_pairs
 
 def best_route_per_system(routes: DataFrame) -> DataFrame:
     """Per system at either end of a route, its most profitable route; ties to the smaller partner."""
-    as_a = routes.select(
-        F.col("system_a").alias("system_name"), F.col("system_b").alias("partner"), "distance",
-        F.col("station_a").alias("station"), F.col("commodity_a").alias("commodity"),
-        F.col("buy_price_a").alias("buy_price"), F.col("profit_a").alias("profit_out"),
-        F.col("station_b").alias("partner_station"), "profit")
-    as_b = routes.where(F.col("system_a") != F.col("system_b")).select(
-        F.col("system_b").alias("system_name"), F.col("system_a").alias("partner"), "distance",
-        F.col("station_b").alias("station"), F.col("commodity_b").alias("commodity"),
-        F.col("buy_price_b").alias("buy_price"), F.col("profit_b").alias("profit_out"),
-        F.col("station_a").alias("partner_station"), "profit")
-    ends = as_a.unionByName(as_b)
+    def end(here: str, there: str):
+        return F.struct(
+            F.col(f"system_{here}").alias("system_name"), F.col(f"system_{there}").alias("partner"), "distance",
+            F.col(f"station_{here}").alias("station"), F.col(f"commodity_{here}").alias("commodity"),
+            F.col(f"buy_price_{here}").alias("buy_price"), F.col(f"profit_{here}").alias("profit_out"),
+            F.col(f"station_{there}").alias("partner_station"), "profit")
+
+    # Both ends come from one row, so the routes are searched once; a route inside a system has one end.
+    inside = F.col("system_a") == F.col("system_b")
+    ends = routes.select(F.inline(F.when(inside, F.array(end("a", "b"))).otherwise(F.array(end("a", "b"), end("b", "a")))))
     best = ends.groupBy("system_name").agg(F.min(F.struct(
         (-F.col("profit")).alias("neg_profit"), "partner", "distance", "station", "commodity",
         "buy_price", "profit_out", "partner_station")).alias("r"))
