@@ -5,6 +5,9 @@ loop with it, and the tree jumps on one loop survive the loss of any single
 system on it together. Joining the jumps of overlapping loops gives blocks; a
 system that belongs to several blocks is all that holds them together. A tree
 jump is named after its lower end.
+
+The rounds send the same systems many times, so they work on numbers given in
+the order of the names, and the names return at the end.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlane.operators.graph import connected_components, jump_edges, jump_nodes
+from starlane.operators.ranking import rank_rows
 from starlane.session import materialize
 
 
 def spanning_levels(roots: DataFrame, edges: DataFrame) -> list[DataFrame]:
     """(node, parent, depth) by levels of breadth-first trees from all roots at once; edges in both directions."""
-    levels = [materialize(roots.select("node", F.lit(None).cast("string").alias("parent"), F.lit(0).alias("depth")), "tree-level")]
+    levels = [materialize(roots.select("node", F.lit(None).cast(roots.schema["node"].dataType).alias("parent"), F.lit(0).alias("depth")), "tree-level")]
     while True:
         reached = (edges.join(levels[-1].select(F.col("node").alias("src")), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("parent")))
@@ -89,8 +93,11 @@ def region_cut_systems(systems: DataFrame, max_jump: float) -> DataFrame:
     ``parts`` is the number of parts left, ``cut_off`` the number of systems
     outside the largest. The rounds follow the depth of the regions.
     """
-    edges = materialize(jump_edges(systems, max_jump), "jump-edges")
-    regions = materialize(connected_components(jump_nodes(systems), edges), "jump-regions")
+    names = materialize(rank_rows(jump_nodes(systems), [F.asc("node")], "number"), "system-numbers")
+    numbered = (systems.join(names.withColumnRenamed("node", "system_name"), "system_name")
+                .select(F.col("number").alias("system_name"), "x", "y", "z"))
+    edges = materialize(jump_edges(numbered, max_jump), "jump-edges")
+    regions = materialize(connected_components(names.select(F.col("number").alias("node")), edges), "jump-regions")
     levels = spanning_levels(regions.where(F.col("node") == F.col("component")).select("node"), edges)
     sizes = materialize(subtree_sizes(levels), "subtree-sizes")
     jumps = sizes.where(F.col("parent").isNotNull())
@@ -104,8 +111,11 @@ def region_cut_systems(systems: DataFrame, max_jump: float) -> DataFrame:
     # ... and the rest of the region, unless it is the root, is the part above.
     totals = sizes.where(F.col("parent").isNull()).select(F.col("node").alias("component"), F.col("size").alias("total"))
     above = F.col("total") - 1 - F.col("hanging_size")
-    return (below.join(regions, "node").join(totals, "component")
-            .select(F.col("node").alias("system_name"), "component",
-                    (F.col("hanging") + (above > 0).cast("bigint")).alias("parts"),
-                    (F.col("total") - 1 - F.greatest("largest", above)).alias("cut_off"))
-            .where(F.col("parts") >= 2))
+    found = (below.join(regions, "node").join(totals, "component")
+             .select("node", "component",
+                     (F.col("hanging") + (above > 0).cast("bigint")).alias("parts"),
+                     (F.col("total") - 1 - F.greatest("largest", above)).alias("cut_off"))
+             .where(F.col("parts") >= 2))
+    named = lambda number, name: names.select(F.col("number").alias(number), F.col("node").alias(name))
+    return (found.join(named("node", "system_name"), "node").join(named("component", "region"), "component")
+            .select("system_name", F.col("region").alias("component"), "parts", "cut_off"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from starlane.operators import route_views
+from starlane.operators import cuts, route_views
+from starlane.operators.spatial import name_neighbours
 from starlane.schemas import ROUTE_COLUMNS
 
 
@@ -20,3 +21,18 @@ def test_both_ends_of_a_route_come_from_one_search(spark):
     best = route_views.best_route_per_system(_routes(spark))
     assert _plan(best).count("LogicalRDD") == 1
     assert {(r["system_name"], r["partner"], r["profit"]) for r in best.collect()} == {("A", "B", 9), ("B", "A", 9)}
+
+
+def test_both_directions_of_a_jump_come_from_one_search(spark):
+    systems = spark.createDataFrame([("A", 0.0, 0.0, 0.0), ("B", 3.0, 0.0, 0.0), ("C", 50.0, 0.0, 0.0)], ["system_name", "x", "y", "z"])
+    near = name_neighbours(systems, 10.0)
+    assert _plan(near).count("Join") == 1
+    assert {tuple(r) for r in near.collect()} == {("A", "B"), ("B", "A")}
+
+
+def test_cut_systems_are_searched_by_number(spark, monkeypatch):
+    seen, levels = [], cuts.spanning_levels
+    monkeypatch.setattr(cuts, "spanning_levels", lambda roots, edges: seen.append(dict(edges.dtypes)) or levels(roots, edges))
+    systems = spark.createDataFrame([(n, 8.0 * i, 0.0, 0.0) for i, n in enumerate("CAB")], ["system_name", "x", "y", "z"])
+    assert [tuple(r) for r in cuts.region_cut_systems(systems, 10.0).collect()] == [("A", "A", 2, 1)]
+    assert seen == [{"src": "bigint", "dst": "bigint"}]
