@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from starlane.operators import cuts, route_views
 from starlane.operators.spatial import name_neighbours
+from starlane.plans import stream_queries
 from starlane.schemas import ROUTE_COLUMNS
 
 
@@ -36,3 +37,10 @@ def test_cut_systems_are_searched_by_number(spark, monkeypatch):
     systems = spark.createDataFrame([(n, 8.0 * i, 0.0, 0.0) for i, n in enumerate("CAB")], ["system_name", "x", "y", "z"])
     assert [tuple(r) for r in cuts.region_cut_systems(systems, 10.0).collect()] == [("A", "A", 2, 1)]
     assert seen == [{"src": "bigint", "dst": "bigint"}]
+
+
+def test_changed_routes_pair_the_systems_once(spark, sf001, monkeypatch):
+    searches, pairs = [], stream_queries.system_pairs_within_jump
+    monkeypatch.setattr(stream_queries, "system_pairs_within_jump", lambda *a: searches.append(a) or pairs(*a))
+    assert stream_queries.routes_changed_by_updates_query(spark, sf001).columns == ["system_a", "system_b", "profit_before", "profit_after"]
+    assert len(searches) == 1
