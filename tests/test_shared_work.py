@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from starlane.operators import cuts, route_views
+import datetime as dt
+
+from starlane.operators import cuts, price_checks, route_views
 from starlane.operators.spatial import name_neighbours
 from starlane.plans import stream_queries
 from starlane.schemas import ROUTE_COLUMNS
@@ -39,6 +41,23 @@ def test_cut_systems_are_searched_by_number(spark, monkeypatch):
     assert seen == [{"src": "bigint", "dst": "bigint"}]
 
 
+def test_hindsight_orders_only_messages_that_a_route_relies_on(spark, monkeypatch):
+    seen, last_before = [], price_checks.last_before
+
+    def counted(questions, facts, *rest):
+        seen.append(facts.count())
+        return last_before(questions, facts, *rest)
+
+    monkeypatch.setattr(price_checks, "last_before", counted)
+    noon = dt.datetime(2024, 5, 1, 12)
+    messages = spark.createDataFrame([(i, "A", "Dock", c, noon, 2, 8, 10) for i, c in enumerate(["Tea", "Gold", "Iron"])],
+                                     "update_id long, system_name string, station string, commodity string, collected_at timestamp, "
+                                     "buy_price long, sell_price long, supply long")
+    listings = messages.drop("update_id").limit(0)
+    price_checks.routes_in_hindsight(_routes(spark), listings, messages, [dt.date(2024, 5, 1)]).collect()
+    assert seen == [1]
+
+
 def test_changed_routes_pair_the_systems_once(spark, sf001, monkeypatch):
     searches, pairs = [], stream_queries.system_pairs_within_jump
     monkeypatch.setattr(stream_queries, "system_pairs_within_jump", lambda *a: searches.append(a) or pairs(*a))
