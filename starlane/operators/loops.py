@@ -13,6 +13,9 @@ m edges. Pairs of outgoing edges of a station (wedges) are then bounded per
 station, and each triangle is found once, from its lowest station, by
 checking the wedge's closing edge. Each hop uses the best single leg between
 two stations, as the two-way routes do.
+
+Stations are numbered in the order of their names, so that the many rows of
+the search carry short numbers; the names return at the end.
 """
 
 from __future__ import annotations
@@ -20,7 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlane.operators.ranking import rank_rows
 from starlane.operators.trade import best_legs
+from starlane.session import materialize
 
 
 def directed_best_legs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def _station(system: str, station: str):
 def station_triangles(hops: DataFrame) -> DataFrame:
     """(a, b, c) once per triangle of stations pairwise joined by a leg in either direction.
 
-    ``hops`` has station structs ``src`` and ``dst``. Edges are oriented by
+    ``hops`` has stations ``src`` and ``dst`` of any ordered type. Edges are oriented by
     (degree, station), so a station's wedges are pairs of its few outgoing
     edges; ``a`` is the triangle's lowest station in that order.
     """
@@ -80,8 +85,13 @@ def best_three_stop_loops(legs: DataFrame) -> DataFrame:
 
     Ties go to the smaller second station, then the smaller third station.
     """
-    hops = legs.select(_station("from_system", "from_station").alias("src"),
-                       _station("to_system", "to_station").alias("dst"), "commodity", "profit")
+    named = materialize(legs.select(_station("from_system", "from_station").alias("src"),
+                                    _station("to_system", "to_station").alias("dst"), "commodity", "profit"), "station-legs")
+    stations = materialize(rank_rows(named.select(F.explode(F.array("src", "dst")).alias("stop")).distinct(),
+                                     [F.asc("stop")], "number"), "station-numbers")
+    numbers = lambda number, stop: stations.select(F.col("number").alias(number), F.col("stop").alias(stop))
+    hops = materialize(named.join(numbers("from", "src"), "src").join(numbers("to", "dst"), "dst")
+                       .select(F.col("from").alias("src"), F.col("to").alias("dst"), "commodity", "profit"), "station-hops")
     tri = station_triangles(hops)
     # The six orders of a triangle are its two directions of travel from each of its stations.
     orders = F.array(*[F.struct(F.col(x).alias("s1"), F.col(y).alias("s2"), F.col(z).alias("s3"))
@@ -100,10 +110,12 @@ def best_three_stop_loops(legs: DataFrame) -> DataFrame:
     best = scored.groupBy("s1").agg(F.min(F.struct(
         (-total).alias("neg_profit"), "s2", "s3", "commodity_1", "profit_1",
         "commodity_2", "profit_2", "commodity_3", "profit_3")).alias("b"))
-    return best.select(
-        F.col("s1.system").alias("system_name"), F.col("s1.station").alias("station"),
-        F.col("b.s2.system").alias("second_system"), F.col("b.s2.station").alias("second_station"),
-        F.col("b.s3.system").alias("third_system"), F.col("b.s3.station").alias("third_station"),
+    stops = (best.select("s1", "b.s2", "b.s3", "b")
+             .join(numbers("s1", "first"), "s1").join(numbers("s2", "second"), "s2").join(numbers("s3", "third"), "s3"))
+    return stops.select(
+        F.col("first.system").alias("system_name"), F.col("first.station").alias("station"),
+        F.col("second.system").alias("second_system"), F.col("second.station").alias("second_station"),
+        F.col("third.system").alias("third_system"), F.col("third.station").alias("third_station"),
         F.col("b.commodity_1").alias("commodity_1"), F.col("b.profit_1").alias("profit_1"),
         F.col("b.commodity_2").alias("commodity_2"), F.col("b.profit_2").alias("profit_2"),
         F.col("b.commodity_3").alias("commodity_3"), F.col("b.profit_3").alias("profit_3"),

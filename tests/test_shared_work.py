@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from starlane.operators import cuts, price_checks, route_views
+from starlane.operators import cuts, loops, price_checks, route_views
 from starlane.operators.spatial import name_neighbours
 from starlane.plans import stream_queries
 from starlane.schemas import ROUTE_COLUMNS
@@ -41,6 +41,16 @@ def test_cut_systems_are_searched_by_number(spark, monkeypatch):
     assert seen == [{"src": "bigint", "dst": "bigint"}]
 
 
+def test_loops_are_searched_by_number(spark, monkeypatch):
+    seen, triangles = [], loops.station_triangles
+    monkeypatch.setattr(loops, "station_triangles", lambda hops: seen.append(dict(hops.dtypes)["src"]) or triangles(hops))
+    legs = spark.createDataFrame([(a, "Dock", b, "Dock", "Tea", 1, 5) for a, b in ("AB", "BC", "CA")],
+                                 ["from_system", "from_station", "to_system", "to_station", "commodity", "buy_price", "profit"])
+    found = {(r["system_name"], r["second_system"], r["third_system"], r["profit"]) for r in loops.best_three_stop_loops(legs).collect()}
+    assert found == {("A", "B", "C", 15), ("B", "C", "A", 15), ("C", "A", "B", 15)}
+    assert seen == ["bigint"]
+
+
 def test_hindsight_orders_only_messages_that_a_route_relies_on(spark, monkeypatch):
     seen, last_before = [], price_checks.last_before
 
