@@ -283,6 +283,29 @@ def test_search_equals_scoring_every_document(spark):
         assert np.allclose(scores, [s for s in every[:5] if s > 0])
 
 
+def test_a_shard_scores_many_queries_at_once(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices([f"t{int(rng.paretovariate(0.7))}" for _ in range(300)], k=rng.randint(1, 60))) for _ in range(900)]
+    texts[500:600] = [texts[7]] * 100  # copies tie and are found by their ids
+    bags = [Counter(search.term_hashes(t).tolist()) for t in texts]
+    frequency, mean = Counter(t for b in bags for t in b), sum(b.total() for b in bags) / len(bags)
+    queries = [{"query_id": i, "terms": sorted(bags[i]), "dfs": [frequency[t] for t in sorted(bags[i])],
+                "weights": [bags[i][t] * math.log(1 + 900 / frequency[t]) for t in sorted(bags[i])]} for i in range(0, 900, 5)]
+    index = search.build_shards(documents(spark, texts).coalesce(1)).toArrow().combine_chunks().to_batches()[0]
+    assert index.num_rows == 1
+    parts = list(search.Shard.load(index, 0, mean).best(search.Questions.of(queries, 900), 4))
+    assert len(parts) == -(-len(queries) // search.TOGETHER)
+    got = defaultdict(list)
+    for hits in parts:
+        for query, doc_id, score in zip(*hits):
+            got[query].append((-score, doc_id))
+    for q in queries:
+        every = sorted((-round(sum(w * b[t] * 2.2 / (b[t] + 1.2 * (.25 + .75 * b.total() / mean))
+                                   for t, w in zip(q["terms"], q["weights"])), 9), i) for i, b in enumerate(bags))
+        assert [d for _, d in got[q["query_id"]]] == [d for s, d in every[:4] if s < 0]
+        assert np.allclose([s for s, _ in got[q["query_id"]]], [s for s, _ in every[:4] if s < 0])
+
+
 @pytest.mark.parametrize("operator", [
     packing.pack_documents, similarity_join.similar_components, similarity_join.keep_one_of_each, license_scan.scan_licenses,
     secret_scan.secret_report, mixing.mix_counts, mixing.mix_documents, sharding.shard_documents, language_id.identify_languages])
