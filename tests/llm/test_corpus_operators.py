@@ -283,6 +283,22 @@ def test_search_equals_scoring_every_document(spark):
         assert np.allclose(scores, [s for s in every[:5] if s > 0])
 
 
+class CountingModel:
+    """Names as language the number of texts that it was given together."""
+
+    def predict(self, texts):
+        return [str(len(texts))] * len(texts), [1.0] * len(texts)
+
+    def forget(self):
+        pass
+
+
+def test_few_texts_at_a_time_are_read_for_their_language(spark):
+    rows = documents(spark, ["one text", None] * 500).coalesce(1)
+    together = [int(r["n"]) for r in language_id.with_language(rows, CountingModel()).selectExpr("_language.lang_pred AS n").collect()]
+    assert len(together) == 1000 and max(together) <= 64
+
+
 def test_a_shard_scores_many_queries_at_once(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices([f"t{int(rng.paretovariate(0.7))}" for _ in range(300)], k=rng.randint(1, 60))) for _ in range(900)]
