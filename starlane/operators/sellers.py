@@ -4,6 +4,7 @@ The map is cut into cubic cells. The places of a cell meet every seller that
 may lie within half a cell's width of any of them, in one group, and only
 the nearest sellers leave it. Questions without enough sellers that near are
 asked again in cells three times as wide, in the end over the whole map.
+Answers are stored as one row for each question, with all of its sellers.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.columns import is_finite
-from starlane.operators.listings import purchasable_listings
+from starlane.operators.listings import listings_in_scope, purchasable_listings
 from starlane.session import materialize
 
 RESULT = ["system_name", "commodity", "position", "seller_system", "seller_station", "distance", "buy_price"]
 QUESTION = ["system_name", "copies", "x", "y", "z", "commodity"]
 QUESTION_TYPES = "system_name string, copies bigint, x double, y double, z double, commodity string"
-ANSWER_TYPES = "position bigint, seller_system string, seller_station string, distance double, buy_price bigint"
+SELLER = {"seller_system": "string", "seller_station": "string", "distance": "double", "buy_price": "bigint"}
 CELL = ["_x", "_y", "_z", "_part"]
 FIRST_CELL = 15.0
 GROWTH = 3
@@ -40,18 +41,20 @@ BLOCK = 2_000_000
 
 
 def closest_sellers(questions: pd.DataFrame, offers: pd.DataFrame, count: int, reach: float) -> pd.DataFrame:
-    """The ``count`` nearest offers within ``reach`` of each question; a question with fewer stays open.
+    """Each question with the ``count`` nearest offers within ``reach``; one with fewer stays open.
 
-    Open questions come back once, without a seller; if ``reach`` is infinite
-    none stays open. An offer made at several copies of its system counts from
-    the nearest. Equal distances go to the lower price, then to the smaller names.
+    The nearest offer is in the columns that end in ``_1``, the next in those
+    that end in ``_2``. They are all null for an open question; if ``reach`` is
+    infinite none stays open. An offer made at several copies of its system
+    counts from the nearest. Equal distances go to the lower price, then to the
+    smaller names.
     """
     offer = ["commodity", "buy_price", "seller_system", "seller_station"]
-    offers = offers.sort_values(offer, ignore_index=True)
+    offers = offers.sort_values(offer, ignore_index=True).astype({"buy_price": "Int64"})
     first_copy = ~offers.duplicated(offer).to_numpy()
     on_sale = offers.groupby("commodity").indices
     places, points = (frame[["x", "y", "z"]].to_numpy() for frame in (questions, offers))
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, int))]
+    chosen, away = np.full((len(questions), count), -1), np.full((len(questions), count), np.nan)
     for commodity, asked in questions.groupby("commodity").indices.items():
         sold = on_sale.get(commodity)
         if sold is None:
@@ -67,19 +70,24 @@ def closest_sellers(questions: pd.DataFrame, offers: pd.DataFrame, count: int, r
             near = distance[row, column]
             order = np.lexsort((column, near, row))
             row, column, near = row[order], column[order], near[order]
-            position = np.arange(len(row)) - np.searchsorted(row, row) + 1
+            place = np.arange(len(row)) - np.searchsorted(row, row)
             answered = np.bincount(row, minlength=len(block)) >= (count if np.isfinite(reach) else 1)
-            kept = answered[row] & (position <= count)
-            found.append((block[row[kept]], sold[starts[column[kept]]], near[kept], position[kept]))
-    asked, sold, near, position = map(np.concatenate, zip(*found))
-    answers = pd.concat([questions[QUESTION].take(asked).reset_index(drop=True),
-                         offers[["seller_system", "seller_station", "buy_price"]].take(sold).reset_index(drop=True)], axis=1)
-    answers["distance"], answers["position"] = near, position
-    if np.isfinite(reach):
-        still_open = np.ones(len(questions), bool)
-        still_open[asked] = False
-        answers = pd.concat([answers.astype({"buy_price": "Int64", "position": "Int64"}), questions.loc[still_open, QUESTION]])
-    return answers[[*QUESTION, "position", "seller_system", "seller_station", "distance", "buy_price"]]
+            kept = answered[row] & (place < count)
+            to = block[row[kept]], place[kept]
+            chosen[to], away[to] = sold[starts[column[kept]]], near[kept]
+    answers = questions[QUESTION].reset_index(drop=True)
+    for place in range(count):
+        # No offer has the number -1, so a question without a seller gets nulls.
+        seller = offers[["seller_system", "seller_station", "buy_price"]].reindex(chosen[:, place]).reset_index(drop=True)
+        answers = answers.join(seller.assign(distance=away[:, place])[list(SELLER)].add_suffix(f"_{place + 1}"))
+    return answers if np.isfinite(reach) else answers[chosen[:, 0] >= 0]
+
+
+def _row_per_seller(answers: DataFrame, count: int) -> DataFrame:
+    """The answers with a row for each seller and its ``position``."""
+    sellers = F.array(*[F.struct(F.lit(n).cast("bigint").alias("position"), *[F.col(f"{c}_{n}").alias(c) for c in SELLER])
+                        for n in range(1, count + 1)])
+    return answers.select("system_name", "commodity", F.inline(sellers)).where(F.col("distance").isNotNull()).select(*RESULT)
 
 
 def _first_width(places: DataFrame) -> float:
@@ -101,7 +109,7 @@ def nearest_sellers(systems: DataFrame, listings: DataFrame, count: int = 3) ->
     """Per system, commodity and ``position``, the ``count`` nearest stations that sell it.
 
     ``systems`` are copies of trading systems, ``listings`` the latest
-    listings. The distance between two names is the smallest between finite
+    listings, also those of other systems. The distance between two names is the smallest between finite
     copies, 0 within a system. Equal distances go to the lower price, then to
     the smaller names. The names of the commodities pass through the driver;
     the game has about a hundred.
@@ -109,18 +117,19 @@ def nearest_sellers(systems: DataFrame, listings: DataFrame, count: int = 3) ->
     places = systems.where(is_finite("x", "y", "z")).select("system_name", "x", "y", "z").distinct()
     places = materialize(places.withColumn("copies", F.count("*").over(Window.partitionBy("system_name"))), "places")
     cheapest = Window.partitionBy("system_name", "commodity").orderBy("buy_price", "station")
-    offers = (purchasable_listings(listings).select("system_name", "commodity", "buy_price", "station")
+    offers = (purchasable_listings(listings_in_scope(listings, places)).select("system_name", "commodity", "buy_price", "station")
               .withColumn("_n", F.row_number().over(cheapest)).where(F.col("_n") <= count).drop("_n"))
     sellers = materialize(offers.join(places.drop("copies"), "system_name")
                           .withColumnsRenamed({"system_name": "seller_system", "station": "seller_station"}), "sellers")
     goods = [r[0] for r in sellers.select("commodity").distinct().collect()]
-    if not goods:
+    if not goods or count < 1:
         return places.sparkSession.createDataFrame([], "system_name string, commodity string, position bigint, "
                                                        "seller_system string, seller_station string, distance double, buy_price bigint")
     corners = places.agg(*[end(a) for end in (F.min, F.max) for a in "xyz"]).first()
     span = dist(corners[:3], corners[3:])
     questions = places.withColumn("commodity", F.explode(F.lit(goods))).select(*QUESTION)
     width, parts, found = _first_width(places), 1, []
+    answer_types = ", ".join([QUESTION_TYPES, *[f"{c}_{n} {kind}" for n in range(1, count + 1) for c, kind in SELLER.items()]])
     while goods:
         if width * REACH >= span:
             width, parts = WHOLE_MAP, 4096
@@ -133,12 +142,12 @@ def nearest_sellers(systems: DataFrame, listings: DataFrame, count: int = 3) ->
         part = F.pmod(F.xxhash64("commodity"), F.lit(parts))
         ask = partial(closest_sellers, count=count, reach=width * REACH)
         answers = materialize(asked.withColumn("_part", part).groupBy(*CELL).cogroup(offered.withColumn("_part", part).groupBy(*CELL))
-                              .applyInPandas(lambda q, o: ask(q, o), f"{QUESTION_TYPES}, {ANSWER_TYPES}"), "nearest-sellers")
-        found.append(answers.where(F.col("position").isNotNull()))
-        questions = answers.where(F.col("position").isNull()).select(*QUESTION)
+                              .applyInPandas(lambda q, o: ask(q, o), answer_types), "nearest-sellers")
+        found.append(answers.where(F.col("distance_1").isNotNull()))
+        questions = answers.where(F.col("distance_1").isNull()).select(*QUESTION)
         left = questions.groupBy("commodity").count().collect()
         goods = [r["commodity"] for r in left]
         width, parts = width * GROWTH if sum(r["count"] for r in left) > FEW else WHOLE_MAP, parts * 8
     answers = reduce(DataFrame.unionByName, found)
-    return (answers.where(F.col("copies") == 1).select(*RESULT)
-            .unionByName(_merge_copies(answers.where(F.col("copies") > 1), count).select(*RESULT)))
+    return (_row_per_seller(answers.where(F.col("copies") == 1), count)
+            .unionByName(_merge_copies(_row_per_seller(answers.where(F.col("copies") > 1), count), count).select(*RESULT)))

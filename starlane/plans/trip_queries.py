@@ -54,7 +54,7 @@ def route_chains_along_path_query(spark: SparkSession, folder: str, current: str
 def nearest_sellers_query(spark: SparkSession, folder: str, count: int = 3, blacklist: Iterable[str] = BLACKLIST) -> DataFrame:
     """For every trading system and commodity, the ``count`` nearest stations to buy it from."""
     scope = search_scope(spark, folder, blacklist=blacklist)
-    return sellers.nearest_sellers(scope.systems, scope.listings, count)
+    return sellers.nearest_sellers(scope.systems, scope.latest, count)
 
 
 def undominated_routes_query(spark: SparkSession, folder: str, max_jump: float = MAX_JUMP,

@@ -149,6 +149,36 @@ def test_distant_sellers_are_found(spark):
     assert sellers.nearest_sellers(systems, listings.limit(0)).isEmpty()
 
 
+def test_sellers_are_stored_once_for_each_question(spark, monkeypatch):
+    stored = []
+
+    def spy(frame, purpose):
+        stored.append((purpose, materialize(frame, purpose)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(sellers, "materialize", spy)
+    systems = spark.createDataFrame([("home", 0.0, 0.0, 0.0), ("twin", 1.0, 0.0, 0.0), ("twin", 5.0, 0.0, 0.0), ("lost", None, 0.0, 0.0)], POINTS)
+    listings = spark.createDataFrame([_listing("home", 5, 1), _listing("twin", 5, 2), _listing("lost", 5, 1), _listing("unknown", 5, 1),
+                                      _listing("home", 5, 1, None)], LISTINGS)
+    found = sellers.nearest_sellers(systems, listings, 2).collect()
+    assert sorted((r["system_name"], r["position"], r["seller_system"], r["distance"]) for r in found) == [
+        ("home", 1, "home", 0.0), ("home", 2, "twin", 1.0), ("twin", 1, "twin", 0.0), ("twin", 2, "home", 1.0)]
+    answers = [frame.where("commodity = 'tea'").count() for purpose, frame in stored if purpose == "nearest-sellers"]
+    assert answers == [3]  # one for each copy of a place
+
+
+def test_the_search_for_sellers_looks_for_trading_systems_once(spark, sf001, monkeypatch):
+    plans = []
+
+    def spy(frame, purpose):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().collectLeaves().mkString(" ").count("SystemX"))
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(sellers, "materialize", spy)
+    t.nearest_sellers_query(spark, sf001)
+    assert sum(n > 0 for n in plans) == 1  # the sellers join the stored places, not the systems again
+
+
 def test_nearest_sellers_match_a_plain_search_over_several_rounds(spark, monkeypatch):
     # Dense clusters far apart; some names have copies in two clusters, and some goods are rare.
     chance = random.Random(5)
