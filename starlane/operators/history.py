price_history: deal entries once, commit the first merge directly

Symptom: price_history read and shuffled its entries more often than needed to find when each price starts and ends.
Evidence: On 2.3 million entries it read 43.3 million rows and read 1,058 MB from shuffles. Finding the end of each price dealt the rows a second time, and taking the sample for that computed the starts twice. The first merge stored and compared its rows although there was nothing to compare them with.
Fix: Starts stay in the parts that the entries were dealt to, and the same running value goes over these parts backwards. The first merge into an empty table is committed without a comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1185 -> 946 s, shuffle 9.23 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 6.60 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4963 -> 3723 s, shuffle 56.29 -> 47.24 GB, spill 0.00 -> 0.00 GB, read 45.96 -> 40.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1071 -> 965 s, shuffle 9.13 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 6.51 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlane.operators.running import running_max
+from starlane.operators.running import deal, running_max
 from starlane.sources import keyed_tables
 
 KEY = ["station_id", "commodity_id"]
@@ -34,11 +34,12 @@ def price_versions(entries: DataFrame, others: list[str] | None = None) -> DataF
     """
     kept = others or []
     moment, prices = F.unix_micros("collected_at"), F.struct("buy_price", "sell_price")
-    seen = running_max(entries, KEY, [F.asc("collected_at")], F.struct(moment.alias("at"), prices.alias("prices")), "_before")
+    in_time = [F.asc("collected_at")]
+    seen = running_max(deal(entries, KEY, in_time), KEY, in_time, F.struct(moment.alias("at"), prices.alias("prices")), "_before")
     starts = (seen.where(F.col("_before").isNull() | (F.col("_before.prices") != prices))
-              .select(*KEY, *kept, F.col("collected_at").alias("valid_from"), "buy_price", "sell_price"))
+              .select(*KEY, *kept, F.col("collected_at").alias("valid_from"), "buy_price", "sell_price", "_part"))
     # Going back in time, the largest negated start so far is that of the version just after.
-    closed = running_max(starts, KEY, [F.desc("valid_from")], -F.unix_micros("valid_from"), "_next")
+    closed = running_max(starts, KEY, [F.desc("valid_from")], -F.unix_micros("valid_from"), "_next", backwards=True)
     return closed.withColumn("valid_to", F.timestamp_micros(-F.col("_next"))).select(*VERSION_COLUMNS, *kept)
 
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlane.operators import history, updates
-from starlane.operators.running import last_before, running_max
+from starlane.operators import running
+from starlane.operators.running import deal, last_before, running_max
 from starlane.plans import export_queries as e
 from starlane.plans import market_queries as m
 from starlane.plans import price_queries as p
@@ -31,7 +32,16 @@ def test_matches_reference_sql(spark, sf01, name):
     assert_same_rows(rows_of_spark(job(spark, sf01)), rows_of_sql(sf01, statement))
 
 
-def test_running_values_of_a_key_that_fills_most_partitions(spark):
+@pytest.fixture
+def many_parts(spark):
+    """Small tables keep all of their shuffle partitions."""
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+
+
+def test_running_values_of_a_key_that_fills_most_partitions(spark, many_parts):
     draw = random.Random(5)
     rows = [(None if i % 7 == 3 else "hot" if i % 3 else f"k{i % 11}", i, draw.choice([None, *range(100)])) for i in range(3000)]
     frame = spark.createDataFrame(rows, "k string, at int, v int").repartition(9)
@@ -42,6 +52,49 @@ def test_running_values_of_a_key_that_fills_most_partitions(spark):
         best[k] = max((x for x in (best.get(k), v) if x is not None), default=None)
 
 
+def test_running_values_against_the_order_that_rows_were_dealt_by(spark, many_parts):
+    draw = random.Random(6)
+    rows = [(None if i % 7 == 3 else "hot" if i % 3 else f"k{i % 11}", i, draw.choice([None, *range(100)])) for i in range(3000)]
+    dealt = deal(spark.createDataFrame(rows, "k string, at int, v int").repartition(9), ["k"], [F.asc("at")])
+    found = running_max(dealt, ["k"], [F.desc("at")], F.col("v"), "best", backwards=True).collect()
+    assert len({r["_part"] for r in found if r["k"] == "hot"}) > 1
+    got = {(r["k"], r["at"]): r["best"] for r in found}
+    best: dict = {}
+    for k, at, v in reversed(rows):
+        assert got[k, at] == best.get(k)
+        best[k] = max((x for x in (best.get(k), v) if x is not None), default=None)
+
+
+def test_a_history_deals_its_entries_once(spark, many_parts, monkeypatch):
+    dealt, materialize = [], running.materialize
+
+    def spy(frame, purpose):
+        dealt.append("RepartitionByExpression" in frame._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(running, "materialize", spy)
+    at = lambda day: day and dt.datetime(2026, 1, day)
+    entries = [(k, 1, at(day), price, None) for k in (1, 2, None) for day, price in ((None, 7), (2, 7), (3, 8), (4, None), (5, None), (6, 7))]
+    schema = "station_id bigint, commodity_id bigint, collected_at timestamp, buy_price bigint, sell_price bigint"
+    found = history.price_versions(spark.createDataFrame(entries, schema)).collect()
+    expected = [(None, at(3), 7), (at(3), at(4), 8), (at(4), at(6), None), (at(6), None, 7)]
+    assert {tuple(r) for r in found} == {(k, 1, start, end, price, None) for k in (1, 2, None) for start, end, price in expected}
+    assert len(found) == 12 and dealt == [True, False]
+
+
+def test_the_first_merge_is_committed_without_a_comparison(spark, scratch, monkeypatch):
+    stored, materialize = [], keyed_tables.materialize
+    monkeypatch.setattr(keyed_tables, "materialize", lambda frame, purpose: stored.append(purpose) or materialize(frame, purpose))
+    rows = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 5)], "id int, v int")
+    newest = lambda both: both.groupBy("id").agg(F.max("v").alias("v"))
+    assert keyed_tables.merge_rows(f"{scratch}/t", rows.limit(0), ["id"], newest) == []
+    assert keyed_tables.commits(spark, f"{scratch}/t") == []
+    changed = keyed_tables.merge_rows(f"{scratch}/t", rows, ["id"], newest)
+    assert changed == sorted(keyed_tables.newest_buckets(spark, f"{scratch}/t"))
+    assert set(stored) == {"merge-input"}
+    assert {tuple(r) for r in keyed_tables.read_keyed(spark, f"{scratch}/t").select("id", "v").collect()} == {(1, 11), (2, 20), (None, 5)}
+
+
 def test_last_fact_before_a_question(spark):
     facts = spark.createDataFrame([("a", None, 1, "unknown"), ("a", 5, 1, "five"), ("a", 5, 2, "later five"), ("b", 1, 1, "one")],
                                   "k string, at int, id int, v string")
