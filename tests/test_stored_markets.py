@@ -82,6 +82,20 @@ def test_a_history_deals_its_entries_once(spark, many_parts, monkeypatch):
     assert len(found) == 12 and dealt == [True, False]
 
 
+def test_a_price_check_stores_no_column_in_vain(spark, sf001, monkeypatch):
+    stored, materialize = {}, running.materialize
+
+    def spy(frame, purpose):
+        stored[purpose] = set(frame.columns)
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(running, "materialize", spy)
+    monkeypatch.setattr(p, "materialize", spy)
+    p.neighbour_price_check_query(spark, sf001)
+    assert stored["price-messages"] == {"update_id", "station_id", "commodity_id", "collected_at", "sell_price"}
+    assert stored["running-values"] == stored["questions-and-facts"] | {"_part"}
+
+
 def test_the_first_merge_is_committed_without_a_comparison(spark, scratch, monkeypatch):
     stored, materialize = [], keyed_tables.materialize
     monkeypatch.setattr(keyed_tables, "materialize", lambda frame, purpose: stored.append(purpose) or materialize(frame, purpose))
